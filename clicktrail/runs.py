@@ -11,10 +11,24 @@ tables put them in a new folder below the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from clicktrail.functions import clean_price_decimal
-from clicktrail.plans import conversion, normalize, products
-from clicktrail.sources.raw import RawInputs, read_raw, read_raw_inputs
+from pyspark.sql import functions as F
+
+from clicktrail.functions import clean_price_decimal, decode_client_id
+from clicktrail.operators.sets import union_all
+from clicktrail.plans import (
+    audits,
+    conversion,
+    documents,
+    friends,
+    graph,
+    messaging,
+    normalize,
+    pipelines,
+    products,
+    reports,
+)
+from clicktrail.session import fresh_dir
+from clicktrail.sources.raw import ORDER, RawInputs, read_raw, read_raw_inputs
 
 
 class Tables:
@@ -161,3 +175,342 @@ def price_quantiles_by_category(spark: SparkSession, root: str) -> DataFrame:
 
 def session_summary(spark: SparkSession, root: str) -> DataFrame:
     return products.session_summary(Tables(spark, root).events())
+
+
+# Documents -------------------------------------------------------------------
+
+
+class Collections:
+    """Lazily built document collections over one input folder."""
+
+    def __init__(self, tables: Tables):
+        self.t = tables
+
+    def users(self) -> DataFrame:
+        return documents.user_documents(self.t.users(), self.t.user_friends(), self.t.user_devices())
+
+    def products(self) -> DataFrame:
+        return documents.product_documents(self.t.products(), self.t.categories())
+
+    def events(self) -> DataFrame:
+        return documents.event_documents(self.t.raw.shop_events)
+
+    def campaigns(self) -> DataFrame:
+        raw = self.t.raw.campaigns
+        return documents.campaign_documents(
+            normalize.campaign_rows(raw), normalize.bulk_attribute_rows(raw), normalize.subject_attribute_rows(raw)
+        )
+
+    def messages(self, keep_order: bool = False) -> DataFrame:
+        typed = normalize.build_messages(self.t.raw.messages, keep_order=keep_order)
+        return documents.message_documents(typed)
+
+    def all(self) -> dict[str, DataFrame]:
+        return {
+            "users": self.users(),
+            "products": self.products(),
+            "events": self.events(),
+            "campaigns": self.campaigns(),
+            "messages": self.messages(),
+        }
+
+
+def user_documents(spark: SparkSession, root: str) -> DataFrame:
+    return Collections(Tables(spark, root)).users()
+
+
+def product_documents(spark: SparkSession, root: str) -> DataFrame:
+    return Collections(Tables(spark, root)).products()
+
+
+def event_documents(spark: SparkSession, root: str) -> DataFrame:
+    return Collections(Tables(spark, root)).events()
+
+
+def campaign_documents(spark: SparkSession, root: str) -> DataFrame:
+    return Collections(Tables(spark, root)).campaigns()
+
+
+def message_documents(spark: SparkSession, root: str) -> DataFrame:
+    return Collections(Tables(spark, root)).messages()
+
+
+def campaign_conversion_documents(spark: SparkSession, root: str) -> DataFrame:
+    c = Collections(Tables(spark, root))
+    return conversion.campaign_conversion_documents(c.messages(), c.campaigns())
+
+
+def top_products_documents(spark: SparkSession, root: str) -> DataFrame:
+    c = Collections(Tables(spark, root))
+    return products.top_products_documents(c.events(), c.products(), c.users())
+
+
+def recommendation_lists(spark: SparkSession, root: str) -> DataFrame:
+    c = Collections(Tables(spark, root))
+    return products.recommendation_lists(c.events(), c.products(), c.users())
+
+
+# Graph -----------------------------------------------------------------------
+
+
+class Graph:
+    """Lazily built node and edge tables over one input folder."""
+
+    def __init__(self, tables: Tables):
+        self.t = tables
+
+    def user_nodes(self) -> DataFrame:
+        return graph.user_nodes(self.t.users())
+
+    def category_nodes(self) -> DataFrame:
+        return graph.category_nodes(self.t.categories())
+
+    def product_nodes(self) -> DataFrame:
+        return graph.product_nodes(self.t.products())
+
+    def campaign_nodes(self) -> DataFrame:
+        raw = self.t.raw.campaigns
+        return graph.campaign_nodes(
+            normalize.campaign_rows(raw), normalize.bulk_attribute_rows(raw), normalize.subject_attribute_rows(raw)
+        )
+
+    def message_nodes(self) -> DataFrame:
+        return graph.message_nodes(normalize.build_messages(self.t.raw.messages, keep_order=True))
+
+    def device_nodes(self) -> DataFrame:
+        return graph.device_nodes(self.t.user_devices())
+
+    def nodes(self) -> dict[str, DataFrame]:
+        return {
+            "user_nodes": self.user_nodes(),
+            "category_nodes": self.category_nodes(),
+            "product_nodes": self.product_nodes(),
+            "campaign_nodes": self.campaign_nodes(),
+            "message_nodes": self.message_nodes(),
+            "device_nodes": self.device_nodes(),
+        }
+
+    def edge_builders(self) -> dict:
+        """Edge table name to a function of the node tables."""
+        t = self.t
+        return {
+            "friend_edges": lambda n: graph.friend_edges(t.user_friends(), n["user_nodes"]),
+            "belongs_to_edges": lambda n: graph.belongs_to_edges(t.products(), n["product_nodes"], n["category_nodes"]),
+            "sent_message_edges": lambda n: graph.sent_message_edges(t.messages(), n["campaign_nodes"], n["message_nodes"]),
+            "has_device_edges": lambda n: graph.has_device_edges(n["device_nodes"], n["user_nodes"]),
+            "device_received_edges": lambda n: graph.device_received_edges(t.messages(), n["device_nodes"], n["message_nodes"]),
+            "user_received_edges": lambda n: graph.user_received_edges(
+                t.messages(), n["device_nodes"], n["user_nodes"], n["message_nodes"]
+            ),
+            "performed_event_edges": lambda n: graph.performed_event_edges(t.events(), n["user_nodes"], n["product_nodes"]),
+        }
+
+    def edges(self) -> dict[str, DataFrame]:
+        nodes = self.nodes()
+        return {name: build(nodes) for name, build in self.edge_builders().items()}
+
+
+def user_nodes(spark: SparkSession, root: str) -> DataFrame:
+    return Graph(Tables(spark, root)).user_nodes()
+
+
+def category_nodes(spark: SparkSession, root: str) -> DataFrame:
+    return Graph(Tables(spark, root)).category_nodes()
+
+
+def product_nodes(spark: SparkSession, root: str) -> DataFrame:
+    return Graph(Tables(spark, root)).product_nodes()
+
+
+def campaign_nodes(spark: SparkSession, root: str) -> DataFrame:
+    return Graph(Tables(spark, root)).campaign_nodes()
+
+
+def message_nodes(spark: SparkSession, root: str) -> DataFrame:
+    return Graph(Tables(spark, root)).message_nodes()
+
+
+def device_nodes(spark: SparkSession, root: str) -> DataFrame:
+    return Graph(Tables(spark, root)).device_nodes()
+
+
+def _edge(name: str):
+    def run(spark: SparkSession, root: str) -> DataFrame:
+        return Graph(Tables(spark, root)).edges()[name]
+
+    run.__name__ = name
+    run.__doc__ = f"The {name} table of the property graph built from ``root``."
+    return run
+
+
+friend_edges = _edge("friend_edges")
+belongs_to_edges = _edge("belongs_to_edges")
+sent_message_edges = _edge("sent_message_edges")
+has_device_edges = _edge("has_device_edges")
+device_received_edges = _edge("device_received_edges")
+user_received_edges = _edge("user_received_edges")
+performed_event_edges = _edge("performed_event_edges")
+
+
+def campaign_conversion_graph(spark: SparkSession, root: str) -> DataFrame:
+    g = Graph(Tables(spark, root))
+    nodes = g.nodes()
+    edges = {name: build(nodes) for name, build in g.edge_builders().items()}
+    return conversion.campaign_conversion_graph(
+        nodes["campaign_nodes"], nodes["message_nodes"], edges["sent_message_edges"], edges["user_received_edges"]
+    )
+
+
+# Reports ---------------------------------------------------------------------
+
+
+def _conversion(spark: SparkSession, root: str) -> DataFrame:
+    return campaign_conversion(spark, root)
+
+
+def purchase_ratio(spark: SparkSession, root: str) -> DataFrame:
+    return reports.purchase_ratio(_conversion(spark, root))
+
+
+def reach_by_campaign_type(spark: SparkSession, root: str) -> DataFrame:
+    return reports.reach_by_campaign_type(_conversion(spark, root))
+
+
+def campaigns_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    return reports.campaigns_by_channel(_conversion(spark, root))
+
+
+def reach_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    return reports.reach_by_channel(_conversion(spark, root))
+
+
+def channel_reach_share(spark: SparkSession, root: str) -> DataFrame:
+    return reports.channel_reach_share(_conversion(spark, root))
+
+
+def conversion_preview(spark: SparkSession, root: str) -> DataFrame:
+    return reports.conversion_preview(_conversion(spark, root))
+
+
+def timing_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.timing_summary(read_raw(spark, root, "bench_runs", ordered=False))
+
+
+def timing_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return reports.timing_matrix(read_raw(spark, root, "bench_runs", ordered=False))
+
+
+# Messages --------------------------------------------------------------------
+
+
+def decode_client_ids(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    ids = t.raw.messages.select("client_id").unionByName(t.raw.first_purchases.select("client_id")).distinct()
+    return ids.select("client_id", *[c.alias(n) for n, c in decode_client_id("client_id").items()])
+
+
+def campaign_engagement_funnel(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return messaging.campaign_engagement_funnel(t.messages(), t.campaigns())
+
+
+def daily_sends_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return messaging.daily_sends_by_channel(t.messages(), t.campaigns())
+
+
+def quarantine_raw_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Split raw messages into clean and quarantined tables; return the quarantined rows."""
+    t = Tables(spark, root)
+    checked = messaging.quarantine_reasons(t.raw.messages.drop(ORDER), t.campaigns())
+    out = fresh_dir(spark, "quarantine_raw_messages")
+    clean = checked.where(F.col("reason").isNull()).drop("reason")
+    refused = checked.where(F.col("reason").isNotNull())
+    clean.write.mode("overwrite").parquet(f"{out}/clean")
+    refused.write.mode("overwrite").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
+
+
+# Friends ---------------------------------------------------------------------
+
+
+def friend_components(spark: SparkSession, root: str) -> DataFrame:
+    return friends.friend_components(Tables(spark, root).user_friends())
+
+
+def friend_reach_two_hops(spark: SparkSession, root: str) -> DataFrame:
+    return friends.friend_reach_two_hops(Tables(spark, root).user_friends())
+
+
+def user_friend_counts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return friends.user_friend_counts(t.users(), t.user_friends())
+
+
+# Audits ----------------------------------------------------------------------
+
+
+def audit_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_not_null(Tables(spark, root).all())
+
+
+def audit_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_unique(Tables(spark, root).all())
+
+
+def audit_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_foreign_keys(Tables(spark, root).all())
+
+
+def audit_types(spark: SparkSession, root: str) -> DataFrame:
+    raw = Tables(spark, root).raw
+    return audits.audit_types(raw.messages, raw.first_purchases, raw.campaigns, raw.shop_events)
+
+
+def load_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    g = Graph(t)
+    graph_tables = {**g.nodes(), **g.edges()}
+    return union_all(
+        audits.row_counts(t.all(), "table"),
+        audits.row_counts(Collections(t).all(), "collection"),
+        audits.row_counts(graph_tables, "graph"),
+    )
+
+
+# Whole jobs that write -------------------------------------------------------
+
+
+def normalize_raw_inputs(spark: SparkSession, root: str) -> DataFrame:
+    return pipelines.normalize_raw_inputs(Tables(spark, root).all(), fresh_dir(spark, "normalize_raw_inputs"))
+
+
+def load_relational_tables(spark: SparkSession, root: str) -> DataFrame:
+    location = fresh_dir(spark, "load_relational_tables")
+    namespace = "clicktrail_" + location.rsplit("/", 1)[-1][:12]
+    return pipelines.load_relational_tables(Tables(spark, root).all(), namespace, location)
+
+
+def refresh_document_collections(spark: SparkSession, root: str) -> DataFrame:
+    return pipelines.refresh_document_collections(
+        Collections(Tables(spark, root)).all(), fresh_dir(spark, "refresh_document_collections")
+    )
+
+
+def build_property_graph(spark: SparkSession, root: str) -> DataFrame:
+    g = Graph(Tables(spark, root))
+    return pipelines.build_property_graph(g.nodes(), g.edge_builders(), fresh_dir(spark, "build_property_graph"))
+
+
+def export_messages_csv_parts(spark: SparkSession, root: str) -> DataFrame:
+    typed = normalize.build_messages(Tables(spark, root).raw.messages, keep_order=True)
+    return pipelines.export_messages_csv_parts(typed, fresh_dir(spark, "export_messages_csv_parts"))
+
+
+def export_message_json_chunks(spark: SparkSession, root: str) -> DataFrame:
+    docs = Collections(Tables(spark, root)).messages(keep_order=True)
+    return pipelines.export_message_json_chunks(docs, fresh_dir(spark, "export_message_json_chunks"))
+
+
+def write_clustered_events(spark: SparkSession, root: str) -> DataFrame:
+    return pipelines.write_clustered_events(Tables(spark, root).events(), fresh_dir(spark, "write_clustered_events"))
