@@ -41,8 +41,19 @@ def top_products(
     no products row, or whose category is missing, keeps its slot but yields
     no row; a product in two categories yields two rows.
     """
+    return top_products_from_counts(user_product_counts(events), devices, products, categories, k)
+
+
+def top_products_from_counts(
+    counts: DataFrame,
+    devices: DataFrame,
+    products: DataFrame,
+    categories: DataFrame,
+    k: int = 5,
+) -> DataFrame:
+    """``top_products`` from precomputed (user_id, product_id, event_count) rows."""
     ranked = top_k_rows(
-        user_product_counts(events),
+        counts,
         ["user_id"],
         [F.col("event_count").desc(), F.col("product_id").asc_nulls_last()],
         k,

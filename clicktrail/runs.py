@@ -29,6 +29,7 @@ from clicktrail.plans import (
 )
 from clicktrail.session import fresh_dir
 from clicktrail.sources.raw import ORDER, RawInputs, read_raw, read_raw_inputs
+from clicktrail.streaming import jobs as stream_jobs
 
 
 class Tables:
@@ -514,3 +515,49 @@ def export_message_json_chunks(spark: SparkSession, root: str) -> DataFrame:
 
 def write_clustered_events(spark: SparkSession, root: str) -> DataFrame:
     return pipelines.write_clustered_events(Tables(spark, root).events(), fresh_dir(spark, "write_clustered_events"))
+
+
+# Streaming -------------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = fresh_dir(spark, name)
+    return f"{base}/state", f"{base}/checkpoint"
+
+
+def ingest_messages_incremental(spark: SparkSession, root: str) -> DataFrame:
+    base = fresh_dir(spark, "ingest_messages_incremental")
+    return stream_jobs.ingest_messages(spark, root, "messages.parquet", f"{base}/messages", f"{base}/checkpoint")
+
+
+def upsert_user_devices_incremental(spark: SparkSession, root: str) -> DataFrame:
+    state, checkpoint = _stream_dirs(spark, "upsert_user_devices_incremental")
+    return stream_jobs.upsert_user_devices(
+        spark, root, "messages.parquet", "first_purchases.parquet", state, checkpoint
+    ).select(*normalize.DEVICE_COLUMNS)
+
+
+def merge_message_nodes_incremental(spark: SparkSession, root: str) -> DataFrame:
+    state, checkpoint = _stream_dirs(spark, "merge_message_nodes_incremental")
+    return stream_jobs.merge_message_nodes(spark, root, "messages.parquet", state, checkpoint)
+
+
+def streaming_campaign_conversion(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    state, checkpoint = _stream_dirs(spark, "streaming_campaign_conversion")
+    return stream_jobs.campaign_conversion(
+        spark, root, "messages.parquet", t.user_devices(), t.campaigns(), state, checkpoint
+    )
+
+
+def streaming_top_products(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    state, checkpoint = _stream_dirs(spark, "streaming_top_products")
+    return stream_jobs.top_products(
+        spark, root, "shop_events.parquet", t.user_devices(), t.products(), t.categories(), state, checkpoint
+    )
+
+
+def event_counts_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    state, checkpoint = _stream_dirs(spark, "event_counts_by_hour")
+    return stream_jobs.event_counts_by_hour(spark, root, "shop_events.parquet", state, checkpoint)

@@ -169,3 +169,23 @@ TABLES = {
     "bulk_campaign_attributes": BULK_ATTRIBUTES,
     "campaign_subject_attributes": SUBJECT_ATTRIBUTES,
 }
+
+# A message document as written to JSON: sent_at wrapped as {"$date": iso}.
+MESSAGE_DOCUMENT = _struct(
+    ("_id", S),
+    ("campaign_id", S),
+    ("client_id", L),
+    ("sent_at", _struct(("$date", S))),
+    *[(c, S) for c in MESSAGE_TIMES[1:]],
+)
+
+# Column order of the devices CSV export, which differs from the table's.
+DEVICES_CSV = _struct(
+    ("client_id", L),
+    ("user_id", L),
+    ("device_id", L),
+    ("platform", S),
+    ("email_provider", S),
+    ("stream", S),
+    ("first_purchase_date", T),
+)
