@@ -25,6 +25,7 @@ from clicktrail.plans import (
     normalize,
     pipelines,
     products,
+    propensity,
     reports,
 )
 from clicktrail.session import fresh_dir
@@ -561,3 +562,15 @@ def streaming_top_products(spark: SparkSession, root: str) -> DataFrame:
 def event_counts_by_hour(spark: SparkSession, root: str) -> DataFrame:
     state, checkpoint = _stream_dirs(spark, "event_counts_by_hour")
     return stream_jobs.event_counts_by_hour(spark, root, "shop_events.parquet", state, checkpoint)
+
+
+# Models ----------------------------------------------------------------------
+
+
+def purchase_propensity_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the purchase-propensity model and return every message with its score."""
+    t = Tables(spark, root)
+    typed = normalize.build_messages(t.raw.messages, keep_order=True)
+    examples = propensity.message_features(typed, t.raw.messages, t.campaigns())
+    _, scored = propensity.fit_and_score(examples)
+    return scored.drop(ORDER)
