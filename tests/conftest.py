@@ -55,3 +55,12 @@ def duck(sf001):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
     yield con
     con.close()
+
+
+@pytest.fixture(scope="session")
+def duck_small(sf0001):
+    con = duckdb.connect()
+    for t in RAW_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf0001}/{t}.parquet')")
+    yield con
+    con.close()
