@@ -282,15 +282,14 @@ class Graph:
     def device_nodes(self) -> DataFrame:
         return graph.device_nodes(self.t.user_devices())
 
+    NODE_TABLES = ["user_nodes", "category_nodes", "product_nodes", "campaign_nodes", "message_nodes", "device_nodes"]
+
     def nodes(self) -> dict[str, DataFrame]:
-        return {
-            "user_nodes": self.user_nodes(),
-            "category_nodes": self.category_nodes(),
-            "product_nodes": self.product_nodes(),
-            "campaign_nodes": self.campaign_nodes(),
-            "message_nodes": self.message_nodes(),
-            "device_nodes": self.device_nodes(),
-        }
+        return {name: getattr(self, name)() for name in self.NODE_TABLES}
+
+    def lazy_nodes(self) -> "LazyNodes":
+        """Node tables built only when an edge builder asks for them."""
+        return LazyNodes(self)
 
     def edge_builders(self) -> dict:
         """Edge table name to a function of the node tables."""
@@ -308,9 +307,24 @@ class Graph:
         }
 
     def edges(self) -> dict[str, DataFrame]:
-        nodes = self.nodes()
+        nodes = self.lazy_nodes()
         return {name: build(nodes) for name, build in self.edge_builders().items()}
 
+    def edge(self, name: str) -> DataFrame:
+        return self.edge_builders()[name](self.lazy_nodes())
+
+
+class LazyNodes(dict):
+    """A mapping of node table name to DataFrame that builds each table on first use."""
+
+    def __init__(self, g: Graph):
+        super().__init__()
+        self.g = g
+
+    def __missing__(self, name: str) -> DataFrame:
+        self[name] = getattr(self.g, name)()
+        return self[name]
+
 
 def user_nodes(spark: SparkSession, root: str) -> DataFrame:
     return Graph(Tables(spark, root)).user_nodes()
@@ -338,7 +352,7 @@ def device_nodes(spark: SparkSession, root: str) -> DataFrame:
 
 def _edge(name: str):
     def run(spark: SparkSession, root: str) -> DataFrame:
-        return Graph(Tables(spark, root)).edges()[name]
+        return Graph(Tables(spark, root)).edge(name)
 
     run.__name__ = name
     run.__doc__ = f"The {name} table of the property graph built from ``root``."
@@ -356,10 +370,13 @@ performed_event_edges = _edge("performed_event_edges")
 
 def campaign_conversion_graph(spark: SparkSession, root: str) -> DataFrame:
     g = Graph(Tables(spark, root))
-    nodes = g.nodes()
-    edges = {name: build(nodes) for name, build in g.edge_builders().items()}
+    nodes = g.lazy_nodes()
+    builders = g.edge_builders()
     return conversion.campaign_conversion_graph(
-        nodes["campaign_nodes"], nodes["message_nodes"], edges["sent_message_edges"], edges["user_received_edges"]
+        nodes["campaign_nodes"],
+        nodes["message_nodes"],
+        builders["sent_message_edges"](nodes),
+        builders["user_received_edges"](nodes),
     )
 
 
