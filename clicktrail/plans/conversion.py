@@ -65,12 +65,14 @@ def campaign_conversion(messages: DataFrame, devices: DataFrame, campaigns: Data
     once.  The percentage is exact, rounded half up to two places, and null
     when no user was reached.
     """
-    per_client = reached_people(messages, "client_id", F.col("purchased_at").isNotNull())
-    per_user = (
-        per_client.join(devices.select("client_id", "user_id"), "client_id")
-        .groupBy("campaign_type_id", "user_id")
-        .agg(F.max("purchased").alias("purchased"))
+    # Join first, then aggregate once per (campaign key, user): a client
+    # rarely receives one campaign twice, so aggregating per client first
+    # would add a shuffle without shrinking the data.  The join is planned
+    # by size (broadcast only when the devices side is small).
+    joined = messages.select("client_id", "campaign_type_id", "purchased_at").join(
+        devices.select("client_id", "user_id"), "client_id"
     )
+    per_user = reached_people(joined, "user_id", F.col("purchased_at").isNotNull())
     return summarise(per_user, campaigns, "user_id", "half_up", None).select(*RESULT_COLUMNS)
 
 
