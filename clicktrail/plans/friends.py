@@ -80,51 +80,73 @@ def friend_components(user_friends: DataFrame, max_rounds: int = 64) -> DataFram
     return labelled.join(sizes, "component_id").select("user_id", "component_id", "component_size")
 
 
-def friend_reach_two_hops(user_friends: DataFrame, salt_above: int = 1000, salts: int = 32) -> DataFrame:
-    """Distinct friends and distinct vertices within two hops of every vertex.
-
-    Two-hop neighbours come from joining the adjacency with itself through
-    the middle vertex.  A middle vertex with more than ``salt_above``
-    neighbours is a hot key: its outgoing side is split over ``salts``
-    sub-keys and the incoming side replicated to each, so no single task
-    holds the whole hub.  The (vertex, reached) pairs are deduplicated before
-    counting.  The work still grows with the square of a hub's degree, which
-    is what the exact count requires.
+def friend_reach_two_hops(user_friends: DataFrame, hub_degree: int = 1000) -> DataFrame:
+    """Distinct friends and distinct vertices within two hops of every vertex, exactly.
+
+    ``reach(u)`` is ``N(u)`` plus the neighbours of every neighbour.  Pairs
+    are enumerated only through *ordinary* middle vertices (degree at most
+    ``hub_degree``), so no group emits more than ``hub_degree ** 2`` pairs.
+    A *hub* middle vertex would pair all of its neighbours, so hubs are
+    counted differently:
+
+    * ``B(u)``, the union of the neighbourhoods of the hubs next to ``u``,
+      depends only on that set of hubs; its size is computed once per
+      distinct hub set, by exploding each set into its hubs' neighbours.
+    * The enumerated part ``A(u)`` is reduced to the elements not already in
+      ``B(u)``: an element ``x`` is in ``B(u)`` exactly when one of the hubs
+      next to ``x`` is next to ``u``, a join bounded by the hubs per vertex.
+
+    ``reach_2 = |A(u) minus B(u)| + |B(u)|``, less ``u`` itself, which is in
+    ``B(u)`` whenever ``u`` has a hub neighbour.
     """
     adj = adjacency(user_friends)
     degree = adj.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    hot = degree.where(F.col("deg") > salt_above).select(F.col("src").alias("mid"), F.lit(True).alias("hot"))
-    # (u -> mid): u reaches mid's neighbours; salt the mid side when mid is hot.
-    first = (
+    hubs = degree.where(F.col("deg") > hub_degree).select(F.col("src").alias("hub"))
+    ordinary_mid = adj.join(hubs.withColumnRenamed("hub", "src"), "src", "left_anti")
+    # A(u): direct neighbours, and two-hop vertices through ordinary middles.
+    two_hop = (
         adj.select(F.col("src").alias("u"), F.col("dst").alias("mid"))
-        .join(hot, "mid", "left")
-        .withColumn(
-            "salt",
-            F.explode(F.when(F.col("hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
-        )
-        .drop("hot")
+        .join(ordinary_mid.select(F.col("src").alias("mid"), F.col("dst").alias("x")), "mid")
+        .where(F.col("u") != F.col("x"))
+        .select("u", "x")
     )
-    second = (
-        adj.select(F.col("src").alias("mid"), F.col("dst").alias("x"))
-        .join(hot, "mid", "left")
-        .withColumn(
-            "salt",
-            F.when(F.col("hot"), F.pmod(F.xxhash64("x"), F.lit(salts))).otherwise(F.lit(0)).cast("int"),
-        )
-        .drop("hot")
+    enumerated = adj.select(F.col("src").alias("u"), F.col("dst").alias("x")).unionByName(two_hop).distinct()
+    # Hubs next to each vertex.
+    hub_links = adj.join(hubs.withColumnRenamed("hub", "dst"), "dst", "left_semi")
+    near_hubs = hub_links.select(F.col("src").alias("u"), F.col("dst").alias("hub"))
+    # |B(u)| per distinct hub set.
+    hub_sets = near_hubs.groupBy("u").agg(F.sort_array(F.collect_list("hub")).alias("hub_set"))
+    set_sizes = (
+        hub_sets.select("hub_set").distinct()
+        .select("hub_set", F.explode("hub_set").alias("hub"))
+        .join(adj.select(F.col("src").alias("hub"), F.col("dst").alias("x")), "hub")
+        .select("hub_set", "x")
+        .distinct()
+        .groupBy("hub_set")
+        .agg(F.count(F.lit(1)).alias("b_size"))
+    )
+    b_size = hub_sets.join(set_sizes, "hub_set").select("u", "b_size")
+    # Elements of A(u) that are also in B(u).
+    hubs_of_x = near_hubs.select(F.col("u").alias("x"), "hub")
+    covered = enumerated.join(hubs_of_x, "x").join(near_hubs, ["u", "hub"], "left_semi").select("u", "x").distinct()
+    only_a = (
+        enumerated.join(covered, ["u", "x"], "left_anti").groupBy("u").agg(F.count(F.lit(1)).alias("a_only"))
     )
-    two_hop = first.join(second, ["mid", "salt"]).where(F.col("u") != F.col("x")).select("u", "x")
-    one_hop = adj.select(F.col("src").alias("u"), F.col("dst").alias("x"))
-    reach = one_hop.unionByName(two_hop).distinct().groupBy("u").agg(F.count(F.lit(1)).alias("reach_2"))
-    friends = degree.select(F.col("src").alias("u"), F.col("deg").alias("friends"))
+    friends = degree.select(F.col("src").alias("user_id"), F.col("deg").alias("friends"))
     return (
         vertices(user_friends)
-        .join(friends.withColumnRenamed("u", "user_id"), "user_id", "left")
-        .join(reach.withColumnRenamed("u", "user_id"), "user_id", "left")
+        .join(friends, "user_id", "left")
+        .join(only_a.withColumnRenamed("u", "user_id"), "user_id", "left")
+        .join(b_size.withColumnRenamed("u", "user_id"), "user_id", "left")
         .select(
             "user_id",
             F.coalesce("friends", F.lit(0)).cast("bigint").alias("friends"),
-            F.coalesce("reach_2", F.lit(0)).cast("bigint").alias("reach_2"),
+            (
+                F.coalesce("a_only", F.lit(0))
+                + F.when(F.col("b_size").isNotNull(), F.col("b_size") - 1).otherwise(F.lit(0))
+            )
+            .cast("bigint")
+            .alias("reach_2"),
         )
     )
 
