@@ -38,7 +38,9 @@ def duck_rows(con, sql: str) -> list[tuple]:
 
 def assert_same(df: DataFrame, con, sql: str) -> None:
     got, want = rows_of(df), duck_rows(con, sql)
-    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    missing = [r for r in want if r not in set(got)][:5]
-    extra = [r for r in got if r not in set(want)][:5]
-    assert got == want, f"missing {missing}; unexpected {extra}"
+    if got == want:
+        return
+    got_set, want_set = set(got), set(want)
+    missing = [r for r in want if r not in got_set][:5]
+    extra = [r for r in got if r not in want_set][:5]
+    raise AssertionError(f"{len(got)} rows, expected {len(want)}; missing {missing}; unexpected {extra}")

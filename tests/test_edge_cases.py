@@ -23,7 +23,7 @@ from clicktrail.functions import (
 )
 from clicktrail.operators.merge import merge_insert_absent, update_matched
 from clicktrail.plans import conversion, documents, graph, normalize, products
-from clicktrail.schemas import RAW_CAMPAIGNS, RAW_FIRST_PURCHASES, RAW_MESSAGES, RAW_SHOP_EVENTS
+from clicktrail.schemas import RAW_CAMPAIGNS, RAW_FIRST_PURCHASES, RAW_MESSAGES, RAW_SHOP_EVENTS, USER_DEVICES
 from clicktrail.sources.files import ceiling_chunk, near_equal_part
 
 
@@ -169,18 +169,12 @@ def test_campaign_id_shared_by_two_types(spark):
 def test_user_document_without_friends_or_devices(spark):
     users = spark.createDataFrame([(7,)], "user_id bigint")
     friends = spark.createDataFrame([], "user_id_1 bigint, user_id_2 bigint")
-    devices = spark.createDataFrame([], normalize_devices_schema())
+    devices = spark.createDataFrame([], USER_DEVICES)
     doc = documents.user_documents(users, friends, devices).collect()[0]
     assert doc["friends"] == [] and doc["devices"] == []
     assert len(doc["_id"]) == 24
 
 
-def normalize_devices_schema():
-    from clicktrail.schemas import USER_DEVICES
-
-    return USER_DEVICES
-
-
 def test_trigger_campaign_document_flags_default_false(spark):
     camps = raw(spark, RAW_CAMPAIGNS, [{"id": 4, "campaign_type": "trigger", "channel": "sms", "position": 2}])
     doc = documents.campaign_documents(
@@ -235,7 +229,7 @@ def test_campaign_with_only_unknown_clients(spark):
     msgs = raw(spark, RAW_MESSAGES, [message(999, campaign_id=2)])
     camps = raw(spark, RAW_CAMPAIGNS, [{"id": 2, "campaign_type": "bulk", "channel": "sms"}])
     typed = normalize.build_messages(msgs, keep_order=True)
-    devices = spark.createDataFrame([], normalize_devices_schema())
+    devices = spark.createDataFrame([], USER_DEVICES)
     assert conversion.campaign_conversion(typed.drop("src_ord"), devices, normalize.build_campaigns(camps)).count() == 0
     users = spark.createDataFrame([], "user_id bigint")
     nodes = graph.campaign_nodes(
