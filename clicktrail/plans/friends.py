@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.operators.sets import symmetrize_pairs
+from clicktrail.session import shared_dir
 
 
 def adjacency(user_friends: DataFrame) -> DataFrame:
@@ -61,6 +62,7 @@ def friend_components(user_friends: DataFrame, max_rounds: int = 64) -> DataFram
     and the loop stops when a round changes nothing.  Returns ``user_id``,
     ``component_id`` and ``component_size``.
     """
+    shared_dir(user_friends.sparkSession)
     edges = adjacency(user_friends).where(F.col("src") < F.col("dst")).checkpoint()
     previous = -1
     for _ in range(max_rounds):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,11 +20,21 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
     Jobs that must write intermediate or output tables put them below it,
-    so every executor (and a restarted driver) can read them back.
+    so every executor (and a restarted driver) can read them back, and
+    ``DataFrame.checkpoint()`` writes there too.  A local-mode session
+    without the setting gets a fresh scratch folder of its own; a cluster
+    session without it is refused, since a machine-local folder would not
+    be visible to the executors.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        path = tempfile.mkdtemp(prefix="clicktrail-")
+        spark.conf.set("spark.checkpoint.dir", path)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
