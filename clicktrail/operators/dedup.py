@@ -41,3 +41,19 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: Column | str) -> DataFr
     rest = [c for c in df.columns if c not in keys]
     o = F.col(order) if isinstance(order, str) else order
     return df.groupBy(*keys).agg(F.max_by(F.struct(*rest), o).alias("_win")).select(*keys, "_win.*")
+
+
+def keep_most_complete(
+    df: DataFrame, keys: Sequence[str], cols: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """One row per key: the row with the most non-null values among ``cols``, kept whole.
+
+    Ties go to the smallest ``order`` tuple (for example a file position);
+    fields of different rows are never merged.
+    """
+    filled = F.lit(0)
+    for c in cols:
+        filled = filled + F.col(c).isNotNull().cast("int")
+    scored = df.withColumn("_filled", filled)
+    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
+    return keep_first(scored, keys, [-F.col("_filled"), *order_cols]).drop("_filled")

@@ -14,10 +14,14 @@ from pyspark.sql.types import ArrayType, LongType
 
 from clicktrail.functions import clean_price_double, iso_text, parse_time
 from clicktrail.operators.dedup import keep_first, keep_last
+from clicktrail.operators.joins import lookup_nested
 from clicktrail.operators.sets import symmetrize_pairs
 from clicktrail.schemas import MESSAGE_TIMES, SUBJECT_FLAGS
 from clicktrail.sources.raw import ORDER
 
+# Fields of an embedded device, in document order.
+DEVICE_FIELDS = ["device_id", "first_purchase_date", "platform", "email_provider", "stream", "client_id"]
+
 def document_id(identity: Column) -> Column:
     """A 24-hex-digit document id: the identity number in hexadecimal, zero padded.
 
@@ -52,33 +56,24 @@ def user_documents(users: DataFrame, user_friends: DataFrame, devices: DataFrame
         F.col("user_id_1").alias("user_id"), F.col("user_id_2").alias("friend")
     )
     friends = pairs.groupBy("user_id").agg(F.sort_array(F.collect_list("friend")).alias("friends"))
-    device = F.struct(
-        F.col("client_id").alias("_order"),
-        F.struct(
-            F.coalesce("device_id", F.lit(-1).cast("bigint")).alias("device_id"),
-            iso_text("first_purchase_date").alias("first_purchase_date"),
-            F.col("platform"),
-            F.col("email_provider"),
-            F.coalesce("stream", F.lit("")).alias("stream"),
-            F.col("client_id"),
-        ).alias("doc"),
+    device_rows = devices.where(F.col("user_id").isNotNull()).select(
+        "user_id",
+        F.coalesce("device_id", F.lit(-1).cast("bigint")).alias("device_id"),
+        iso_text("first_purchase_date").alias("first_purchase_date"),
+        "platform",
+        "email_provider",
+        F.coalesce("stream", F.lit("")).alias("stream"),
+        "client_id",
     )
-    device_lists = (
-        devices.where(F.col("user_id").isNotNull())
-        .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list(device)).alias("_devices"))
-        .select("user_id", F.transform("_devices", lambda d: d["doc"]).alias("devices"))
+    with_friends = known.join(friends, "user_id", "left")
+    with_devices = lookup_nested(
+        with_friends, device_rows, "user_id", "user_id", "devices", DEVICE_FIELDS, order="client_id"
     )
-    empty_devices = F.array().cast(device_lists.schema["devices"].dataType)
-    return (
-        known.join(friends, "user_id", "left")
-        .join(device_lists, "user_id", "left")
-        .select(
-            document_id(F.col("user_id")).alias("_id"),
-            "user_id",
-            F.coalesce("friends", F.array().cast(ArrayType(LongType()))).alias("friends"),
-            F.coalesce("devices", empty_devices).alias("devices"),
-        )
+    return with_devices.select(
+        document_id(F.col("user_id")).alias("_id"),
+        "user_id",
+        F.coalesce("friends", F.array().cast(ArrayType(LongType()))).alias("friends"),
+        "devices",
     )
 
 

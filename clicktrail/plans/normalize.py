@@ -14,12 +14,11 @@ from clicktrail.functions import (
     clean_price_decimal,
     composite_key,
     device_id_of,
-    non_null_count,
     parse_flag,
     parse_time,
     user_id_of,
 )
-from clicktrail.operators.dedup import distinct_rows, keep_first
+from clicktrail.operators.dedup import distinct_rows, keep_most_complete
 from clicktrail.schemas import MESSAGE_TIMES, SUBJECT_FLAGS
 from clicktrail.sources.raw import ORDER
 
@@ -70,13 +69,12 @@ def pick_devices(candidates: DataFrame, dates: DataFrame) -> DataFrame:
     (or with null).  Ties go to the candidate whose first message came
     earliest, then to the earliest first-purchase row.
     """
-    paired = candidates.join(dates, "client_id", "left").withColumn(
-        "_filled", non_null_count(*DEVICE_COLUMNS)
-    )
-    return keep_first(
-        paired.select(*DEVICE_COLUMNS, "_filled", "message_ord", "purchase_ord"),
+    paired = candidates.join(dates, "client_id", "left")
+    return keep_most_complete(
+        paired.select(*DEVICE_COLUMNS, "message_ord", "purchase_ord"),
         ["client_id"],
-        [-F.col("_filled"), F.col("message_ord"), F.col("purchase_ord")],
+        DEVICE_COLUMNS,
+        ["message_ord", "purchase_ord"],
     ).select(*DEVICE_COLUMNS)
 
 
@@ -109,16 +107,12 @@ def build_products(shop_events: DataFrame) -> DataFrame:
     Among equally complete candidates the one seen first in file order wins.
     """
     candidates = distinct_rows(shop_events, ["product_id", "brand", "category_id"], first=ORDER)
-    keyed = candidates.withColumns(
-        {
-            "id": composite_key("product_id", "category_id"),
-            "_filled": non_null_count("product_id", "brand", "category_id"),
-        }
-    )
-    return keep_first(
-        keyed.select("id", "product_id", "brand", "category_id", "_filled", ORDER),
+    keyed = candidates.withColumn("id", composite_key("product_id", "category_id"))
+    return keep_most_complete(
+        keyed.select("id", "product_id", "brand", "category_id", ORDER),
         ["id"],
-        [-F.col("_filled"), F.col(ORDER)],
+        ["product_id", "brand", "category_id"],
+        [ORDER],
     ).select("id", "product_id", "brand", "category_id")
 
 
