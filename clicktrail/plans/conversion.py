@@ -145,33 +145,34 @@ def approx_campaign_reach(
         F.approx_count_distinct(F.when(F.col("bought"), F.col("user_id")), rsd).alias("purchased"),
     )
 
-    def exact(rows: DataFrame, est_col: str, name: str) -> DataFrame:
-        small = est.where(F.col(est_col) < exact_below).select(*group)
-        return (
-            rows.where(F.col("user_id").isNotNull())
-            .join(small, group, "left_semi")
-            .select(*group, "user_id")
-            .distinct()
-            .groupBy(*group)
-            .agg(F.count(F.lit(1)).alias(name))
-        )
-
-    exact_received = exact(joined, "received", "_received")
-    exact_purchased = exact(joined.where("bought"), "purchased", "_purchased")
-    out = (
-        est.join(exact_received, group, "left")
-        .join(exact_purchased, group, "left")
-        .select(
-            *group,
-            F.when(F.col("received") < exact_below, F.coalesce("_received", F.lit(0)))
-            .otherwise(F.col("received"))
-            .cast("double")
-            .alias("users_received_est"),
-            F.when(F.col("purchased") < exact_below, F.coalesce("_purchased", F.lit(0)))
-            .otherwise(F.col("purchased"))
-            .cast("double")
-            .alias("users_purchased_est"),
-        )
+    # One exact pass over the rows of small groups only: every row of a group
+    # whose reach estimate is small, and the purchase rows of a group whose
+    # purchase estimate is small.  Per group, the (group, user) rows then give
+    # the exact reach (when all rows were taken) and the exact purchasers.
+    small = est.select(
+        *group,
+        (F.col("received") < exact_below).alias("_small_r"),
+        (F.col("purchased") < exact_below).alias("_small_p"),
+    ).where(F.col("_small_r") | F.col("_small_p"))
+    exact = (
+        joined.where(F.col("user_id").isNotNull())
+        .join(small, group)
+        .where(F.col("_small_r") | F.col("bought"))
+        .groupBy(*group, "user_id")
+        .agg(F.max(F.col("bought").cast("int")).alias("_bought"))
+        .groupBy(*group)
+        .agg(F.count(F.lit(1)).alias("_received"), F.sum("_bought").alias("_purchased"))
+    )
+    out = est.join(exact, group, "left").select(
+        *group,
+        F.when(F.col("received") < exact_below, F.coalesce("_received", F.lit(0)))
+        .otherwise(F.col("received"))
+        .cast("double")
+        .alias("users_received_est"),
+        F.when(F.col("purchased") < exact_below, F.coalesce("_purchased", F.lit(0)))
+        .otherwise(F.col("purchased"))
+        .cast("double")
+        .alias("users_purchased_est"),
     )
     return out.withColumn(
         "purchase_percentage_est",
