@@ -28,24 +28,51 @@ from clicktrail.plans import (
     propensity,
     reports,
 )
-from clicktrail.session import fresh_dir
+from clicktrail.session import fresh_dir, shared_dir
 from clicktrail.sources.raw import ORDER, RawInputs, read_raw, read_raw_inputs
 from clicktrail.streaming import jobs as stream_jobs
 
 
 class Tables:
-    """Lazily built normalised tables over one input folder."""
+    """Lazily built normalised tables over one input folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``reuse`` the tables that several outputs of one job read (typed
+    messages and events with their file positions, and the devices) are
+    materialised once with a reliable checkpoint in the shared folder, so a
+    multi-output job parses the raw text once and lost executors recompute
+    nothing before that point.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, reuse: bool = False):
         self.spark = spark
         self.root = root
+        self.reuse = reuse
         self.raw: RawInputs = read_raw_inputs(spark, root)
+        self._kept: dict[str, DataFrame] = {}
+
+    def _shared(self, name: str, build) -> DataFrame:
+        if not self.reuse:
+            return build()
+        if name not in self._kept:
+            shared_dir(self.spark)
+            self._kept[name] = build().checkpoint()
+        return self._kept[name]
+
+    def typed_messages(self) -> DataFrame:
+        """Typed messages carrying ``src_ord``."""
+        return self._shared("messages", lambda: normalize.build_messages(self.raw.messages, keep_order=True))
+
+    def typed_events(self) -> DataFrame:
+        """Typed shop events carrying ``src_ord``."""
+        return self._shared("events", lambda: normalize.build_events(self.raw.shop_events, keep_order=True))
 
     def users(self) -> DataFrame:
         return normalize.build_users(self.raw.messages, self.raw.first_purchases)
 
     def user_devices(self) -> DataFrame:
-        return normalize.build_user_devices(self.raw.messages, self.raw.first_purchases)
+        return self._shared(
+            "devices", lambda: normalize.build_user_devices(self.raw.messages, self.raw.first_purchases)
+        )
 
     def user_friends(self) -> DataFrame:
         return normalize.build_user_friends(self.raw.friends)
@@ -57,12 +84,16 @@ class Tables:
         return normalize.build_products(self.raw.shop_events)
 
     def events(self) -> DataFrame:
+        if self.reuse:
+            return self.typed_events().drop(ORDER)
         return normalize.build_events(self.raw.shop_events)
 
     def campaigns(self) -> DataFrame:
         return normalize.build_campaigns(self.raw.campaigns)
 
     def messages(self) -> DataFrame:
+        if self.reuse:
+            return self.typed_messages().drop(ORDER)
         return normalize.build_messages(self.raw.messages)
 
     def bulk_campaign_attributes(self) -> DataFrame:
@@ -204,8 +235,9 @@ class Collections:
         )
 
     def messages(self, keep_order: bool = False) -> DataFrame:
-        typed = normalize.build_messages(self.t.raw.messages, keep_order=keep_order)
-        return documents.message_documents(typed)
+        typed = self.t.typed_messages()
+        docs = documents.message_documents(typed)
+        return docs if keep_order else docs.drop(ORDER)
 
     def all(self) -> dict[str, DataFrame]:
         return {
@@ -277,7 +309,7 @@ class Graph:
         )
 
     def message_nodes(self) -> DataFrame:
-        return graph.message_nodes(normalize.build_messages(self.t.raw.messages, keep_order=True))
+        return graph.message_nodes(self.t.typed_messages())
 
     def device_nodes(self) -> DataFrame:
         return graph.device_nodes(self.t.user_devices())
@@ -369,7 +401,7 @@ performed_event_edges = _edge("performed_event_edges")
 
 
 def campaign_conversion_graph(spark: SparkSession, root: str) -> DataFrame:
-    g = Graph(Tables(spark, root))
+    g = Graph(Tables(spark, root, reuse=True))
     nodes = g.lazy_nodes()
     builders = g.edge_builders()
     return conversion.campaign_conversion_graph(
@@ -487,7 +519,7 @@ def audit_types(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
+    t = Tables(spark, root, reuse=True)
     g = Graph(t)
     graph_tables = {**g.nodes(), **g.edges()}
     return union_all(
@@ -501,23 +533,23 @@ def load_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_raw_inputs(spark: SparkSession, root: str) -> DataFrame:
-    return pipelines.normalize_raw_inputs(Tables(spark, root).all(), fresh_dir(spark, "normalize_raw_inputs"))
+    return pipelines.normalize_raw_inputs(Tables(spark, root, reuse=True).all(), fresh_dir(spark, "normalize_raw_inputs"))
 
 
 def load_relational_tables(spark: SparkSession, root: str) -> DataFrame:
     location = fresh_dir(spark, "load_relational_tables")
     namespace = "clicktrail_" + location.rsplit("/", 1)[-1][:12]
-    return pipelines.load_relational_tables(Tables(spark, root).all(), namespace, location)
+    return pipelines.load_relational_tables(Tables(spark, root, reuse=True).all(), namespace, location)
 
 
 def refresh_document_collections(spark: SparkSession, root: str) -> DataFrame:
     return pipelines.refresh_document_collections(
-        Collections(Tables(spark, root)).all(), fresh_dir(spark, "refresh_document_collections")
+        Collections(Tables(spark, root, reuse=True)).all(), fresh_dir(spark, "refresh_document_collections")
     )
 
 
 def build_property_graph(spark: SparkSession, root: str) -> DataFrame:
-    g = Graph(Tables(spark, root))
+    g = Graph(Tables(spark, root, reuse=True))
     return pipelines.build_property_graph(g.nodes(), g.edge_builders(), fresh_dir(spark, "build_property_graph"))
 
 
