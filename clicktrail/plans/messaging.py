@@ -79,12 +79,12 @@ def quarantine_reasons(raw_messages: DataFrame, campaigns: DataFrame) -> DataFra
     raw_cols = [c for c in raw_messages.columns if c != "src_ord"]
     key = composite_key("message_type", "campaign_id")
     known_keys = campaigns.select(F.col("campaign_type_id").alias("_key"), F.lit(True).alias("_known")).distinct()
-    # Distinct contents per message id: more than one means a conflicting reuse.
-    contents = (
-        raw_messages.select(*raw_cols)
-        .distinct()
-        .groupBy("message_id")
-        .agg(F.count(F.lit(1)).alias("_versions"))
+    # An id is reused with different content exactly when the smallest and
+    # largest of its whole rows differ: one aggregate, partially combined
+    # before the shuffle, instead of a distinct over every column.
+    row = F.struct(*[F.col(c) for c in raw_cols])
+    contents = raw_messages.groupBy("message_id").agg(
+        (~F.min(row).eqNullSafe(F.max(row))).alias("_conflict")
     )
     bad_time = F.lit(False)
     for c in MESSAGE_TIMES[1:]:
@@ -97,7 +97,7 @@ def quarantine_reasons(raw_messages: DataFrame, campaigns: DataFrame) -> DataFra
         .when(parse_time("sent_at").isNull(), F.lit("bad_sent_at"))
         .when(bad_time, F.lit("bad_time"))
         .when(F.col("_known").isNull(), F.lit("unknown_campaign"))
-        .when(F.coalesce(F.col("_versions"), F.lit(1)) > 1, F.lit("conflicting_id"))
+        .when(F.coalesce(F.col("_conflict"), F.lit(False)), F.lit("conflicting_id"))
     )
     extra = ["src_ord"] if "src_ord" in raw_messages.columns else []
     return checked.select(*raw_cols, *extra, reason.alias("reason"))
