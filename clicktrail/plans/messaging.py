@@ -101,3 +101,36 @@ def quarantine_reasons(raw_messages: DataFrame, campaigns: DataFrame) -> DataFra
     )
     extra = ["src_ord"] if "src_ord" in raw_messages.columns else []
     return checked.select(*raw_cols, *extra, reason.alias("reason"))
+
+
+def client_engagement_history(messages: DataFrame, first_purchases: DataFrame) -> DataFrame:
+    """Per client of the messages: send span, message and engagement counts, first purchase.
+
+    ``messages`` is the typed messages table and ``first_purchases`` the raw
+    first-purchase rows.  Counts are over message rows (repeats count);
+    ``first_purchase_date`` is the earliest parsed date recorded for the
+    client, or null.  One aggregate per client, combined map-side, so a
+    heavy client costs no more than its partial sums.
+    """
+    per_client = messages.groupBy("client_id").agg(
+        F.min("sent_at").alias("first_sent_at"),
+        F.max("sent_at").alias("last_sent_at"),
+        F.count(F.lit(1)).alias("messages"),
+        F.count("opened_first_time_at").alias("opened"),
+        F.count("clicked_first_time_at").alias("clicked"),
+        F.count("purchased_at").alias("purchased"),
+    )
+    earliest = first_purchases.groupBy("client_id").agg(
+        F.min(parse_time("first_purchase_date")).alias("first_purchase_date")
+    )
+    return per_client.join(earliest, "client_id", "left").select(
+        "client_id",
+        user_id_of("client_id").alias("user_id"),
+        "first_sent_at",
+        "last_sent_at",
+        "messages",
+        "opened",
+        "clicked",
+        "purchased",
+        "first_purchase_date",
+    )

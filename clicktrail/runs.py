@@ -470,6 +470,11 @@ def daily_sends_by_channel(spark: SparkSession, root: str) -> DataFrame:
     return messaging.daily_sends_by_channel(t.messages(), t.campaigns())
 
 
+def client_engagement_history(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return messaging.client_engagement_history(t.messages(), t.raw.first_purchases)
+
+
 def quarantine_raw_messages(spark: SparkSession, root: str) -> DataFrame:
     """Split raw messages into clean and quarantined tables; return the quarantined rows."""
     t = Tables(spark, root)
