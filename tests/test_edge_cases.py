@@ -291,3 +291,64 @@ def test_ceiling_chunks(spark):
     df = spark.range(7).select(ceiling_chunk(F.col("id"), 7, 6).alias("c"))
     counts = {r["c"]: r["count"] for r in df.groupBy("c").count().collect()}
     assert [counts.get(i, 0) for i in range(1, 7)] == [2, 2, 2, 1, 0, 0]
+
+
+def _clean_world(spark):
+    """Made-up valid inputs: one device per user, known campaigns, one category per product."""
+    clients = [1515915621000001001 + 10 * i for i in range(6)]
+    msgs, events = [], []
+    for i, client in enumerate(clients):
+        for campaign in (1, 2):
+            bought = "2022-01-05 10:00:00" if (i + campaign) % 3 == 0 else None
+            msgs.append(message(client, campaign_id=campaign, message_id=f"m{i}-{campaign}", purchased_at=bought))
+        user = int(str(client)[9:18])
+        for product in range(1, 8):
+            for _ in range((i + product) % 4):
+                events.append({"event_time": "2022-01-03 10:00:00 UTC", "event_type": "view", "product_id": product,
+                               "category_id": 100 + product, "category_code": f"c{product}", "price": "1.00",
+                               "user_id": user, "user_session": f"s{i}"})
+    camps = [{"id": c, "campaign_type": "bulk", "channel": ch} for c, ch in ((1, "email"), (2, "sms"))]
+    return (
+        raw(spark, RAW_MESSAGES, msgs),
+        raw(spark, RAW_CAMPAIGNS, camps),
+        raw(spark, RAW_FIRST_PURCHASES, []),
+        raw(spark, RAW_SHOP_EVENTS, events),
+    )
+
+
+def test_conversion_variants_agree_on_clean_data(spark):
+    msgs, camps, fps, _ = _clean_world(spark)
+    typed = normalize.build_messages(msgs, keep_order=True)
+    devices = normalize.build_user_devices(msgs, fps)
+    campaigns = normalize.build_campaigns(camps)
+    r1 = sorted(tuple(r) for r in conversion.campaign_conversion(typed.drop("src_ord"), devices, campaigns).collect())
+    camp_docs = documents.campaign_documents(
+        normalize.campaign_rows(camps), normalize.bulk_attribute_rows(camps), normalize.subject_attribute_rows(camps)
+    )
+    r2 = sorted(tuple(r) for r in conversion.campaign_conversion_documents(documents.message_documents(typed.drop("src_ord")), camp_docs).collect())
+    nodes = graph.campaign_nodes(
+        normalize.campaign_rows(camps), normalize.bulk_attribute_rows(camps), normalize.subject_attribute_rows(camps)
+    )
+    message_nodes = graph.message_nodes(typed)
+    users = graph.user_nodes(normalize.build_users(msgs, fps))
+    sent = graph.sent_message_edges(typed, nodes, message_nodes)
+    received = graph.user_received_edges(typed, graph.device_nodes(devices), users, message_nodes)
+    r3 = sorted(tuple(r) for r in conversion.campaign_conversion_graph(nodes, message_nodes, sent, received).collect())
+    assert len(r1) == 2 and r1 == r3
+    # One device per user: counting clients gives the same numbers (rounding aside).
+    assert [r[:5] for r in r1] == [r[:5] for r in r2]
+
+
+def test_top_product_variants_agree_with_one_category_per_product(spark):
+    msgs, _, fps, events_raw = _clean_world(spark)
+    devices = normalize.build_user_devices(msgs, fps)
+    prods = normalize.build_products(events_raw)
+    cats = normalize.build_categories(events_raw)
+    r4 = sorted(tuple(r) for r in products.top_products(normalize.build_events(events_raw), devices, prods, cats).collect())
+    user_docs = documents.user_documents(
+        normalize.build_users(msgs, fps), spark.createDataFrame([], "user_id_1 bigint, user_id_2 bigint"), devices
+    )
+    r5 = sorted(tuple(r) for r in products.top_products_documents(
+        documents.event_documents(events_raw), documents.product_documents(prods, cats), user_docs
+    ).collect())
+    assert r4 and r4 == r5
