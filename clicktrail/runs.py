@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.functions import clean_price_decimal, decode_client_id
+from clicktrail.functions import clean_price_decimal, decode_client_id, user_id_of
 from clicktrail.operators.sets import union_all
 from clicktrail.plans import (
+    attribution,
     audits,
     conversion,
     documents,
@@ -475,6 +476,12 @@ def client_engagement_history(spark: SparkSession, root: str) -> DataFrame:
     return messaging.client_engagement_history(t.messages(), t.raw.first_purchases)
 
 
+def campaign_revenue_attribution(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    messages = t.messages().withColumn("user_id", user_id_of("client_id"))
+    return attribution.campaign_revenue_attribution(t.typed_events(), messages, t.campaigns())
+
+
 def quarantine_raw_messages(spark: SparkSession, root: str) -> DataFrame:
     """Split raw messages into clean and quarantined tables; return the quarantined rows."""
     t = Tables(spark, root)

@@ -25,7 +25,7 @@ BATCH_JOBS = [
     "friend_edges", "belongs_to_edges", "sent_message_edges", "has_device_edges", "device_received_edges",
     "user_received_edges", "performed_event_edges", "purchase_ratio", "reach_by_campaign_type",
     "campaigns_by_channel", "reach_by_channel", "channel_reach_share", "conversion_preview",
-    "timing_summary", "timing_matrix", "campaign_engagement_funnel", "daily_sends_by_channel", "client_engagement_history",
+    "timing_summary", "timing_matrix", "campaign_engagement_funnel", "daily_sends_by_channel", "client_engagement_history", "campaign_revenue_attribution",
     "friend_reach_two_hops", "user_friend_counts", "audit_not_null", "audit_unique_keys",
     "audit_foreign_keys", "audit_types", "load_row_counts",
 ]
