@@ -352,3 +352,36 @@ def test_top_product_variants_agree_with_one_category_per_product(spark):
         documents.event_documents(events_raw), documents.product_documents(prods, cats), user_docs
     ).collect())
     assert r4 and r4 == r5
+
+
+def test_last_touch_attribution_boundaries(spark):
+    from clicktrail.plans import attribution
+
+    user = 100000009
+    client = 1515915621000000091
+    msgs = raw(spark, RAW_MESSAGES, [
+        message(client, campaign_id=5, message_type="bulk", message_id="a", sent_at="2022-01-01 00:00:00"),
+        message(client, campaign_id=3, message_type="bulk", message_id="b", sent_at="2022-01-10 12:00:00"),
+        message(client, campaign_id=4, message_type="bulk", message_id="c", sent_at="2022-01-10 12:00:00"),
+        message(client, campaign_id=9, message_type="bulk", message_id="d", sent_at="2022-01-20 00:00:00"),
+    ])
+    camps = raw(spark, RAW_CAMPAIGNS, [{"id": i, "campaign_type": "bulk", "channel": "email"} for i in (3, 4, 5)])
+    buys = [
+        ("2021-12-31 23:00:00", "1.00"),  # before any message: not attributed
+        ("2022-01-08 00:00:00", "2.00"),  # exactly seven days after bulk_5: outside the window
+        ("2022-01-07 23:59:59", "3.00"),  # just inside bulk_5's window
+        ("2022-01-10 12:00:00", "4.00"),  # same instant as bulk_3 and bulk_4: smallest key
+        ("2022-01-21 00:00:00", "5.00"),  # latest message bulk_9 is unknown; bulk_3 is 10 days old
+    ]
+    events_raw = raw(spark, RAW_SHOP_EVENTS, [
+        {"event_time": t, "event_type": "purchase", "product_id": 1, "category_id": 2, "price": p,
+         "user_id": user, "user_session": "s"} for t, p in buys
+    ])
+    typed = normalize.build_messages(msgs).withColumn("user_id", F.lit(user).cast("bigint"))
+    got = attribution.campaign_revenue_attribution(
+        normalize.build_events(events_raw, keep_order=True), typed, normalize.build_campaigns(camps)
+    ).collect()
+    assert sorted((r["campaign_type_id"], r["purchases"], r["revenue"]) for r in got) == [
+        ("bulk_3", 1, Decimal("4.00")),
+        ("bulk_5", 1, Decimal("3.00")),
+    ]
