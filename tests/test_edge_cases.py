@@ -215,14 +215,14 @@ def test_one_user_two_clients_counts_once_for_users_twice_for_clients(spark):
     msgs, camps, fps = _two_clients(spark)
     typed = normalize.build_messages(msgs)
     devices = normalize.build_user_devices(msgs, fps)
-    r1 = conversion.campaign_conversion(typed, devices, normalize.build_campaigns(camps)).collect()[0]
-    assert (r1["users_received"], r1["users_purchased"], r1["purchase_percentage"]) == (1, 1, Decimal("100.00"))
+    on_tables = conversion.campaign_conversion(typed, devices, normalize.build_campaigns(camps)).collect()[0]
+    assert (on_tables["users_received"], on_tables["users_purchased"], on_tables["purchase_percentage"]) == (1, 1, Decimal("100.00"))
     docs = documents.message_documents(typed)
     camp_docs = documents.campaign_documents(
         normalize.campaign_rows(camps), normalize.bulk_attribute_rows(camps), normalize.subject_attribute_rows(camps)
     )
-    r2 = conversion.campaign_conversion_documents(docs, camp_docs).collect()[0]
-    assert (r2["users_received"], r2["users_purchased"], r2["purchase_percentage"]) == (2, 1, Decimal("50.00"))
+    on_documents = conversion.campaign_conversion_documents(docs, camp_docs).collect()[0]
+    assert (on_documents["users_received"], on_documents["users_purchased"], on_documents["purchase_percentage"]) == (2, 1, Decimal("50.00"))
 
 
 def test_campaign_with_only_unknown_clients(spark):
@@ -238,8 +238,8 @@ def test_campaign_with_only_unknown_clients(spark):
     message_nodes = graph.message_nodes(typed)
     sent = graph.sent_message_edges(typed, nodes, message_nodes)
     received = graph.user_received_edges(typed, graph.device_nodes(devices), users, message_nodes)
-    r3 = conversion.campaign_conversion_graph(nodes, message_nodes, sent, received).collect()
-    assert [(r["users_received"], r["users_purchased"], r["purchase_percentage"]) for r in r3] == [(0, 0, Decimal("0.00"))]
+    on_graph = conversion.campaign_conversion_graph(nodes, message_nodes, sent, received).collect()
+    assert [(r["users_received"], r["users_purchased"], r["purchase_percentage"]) for r in on_graph] == [(0, 0, Decimal("0.00"))]
 
 
 def test_top_products_slots_with_two_category_product(spark):
@@ -257,15 +257,15 @@ def test_top_products_slots_with_two_category_product(spark):
     devices = spark.createDataFrame([(client, user)], "client_id bigint, user_id bigint")
     prods = normalize.build_products(events_raw)
     cats = normalize.build_categories(events_raw)
-    r4 = products.top_products(normalize.build_events(events_raw), devices, prods, cats).collect()
-    assert len(r4) == 6 and len({r["product_id"] for r in r4}) == 5
+    ranked_then_joined = products.top_products(normalize.build_events(events_raw), devices, prods, cats).collect()
+    assert len(ranked_then_joined) == 6 and len({r["product_id"] for r in ranked_then_joined}) == 5
     user_docs = spark.createDataFrame(
         [(user, [(client,)])], "user_id bigint, devices array<struct<client_id:bigint>>"
     )
-    r5 = products.top_products_documents(
+    joined_then_ranked = products.top_products_documents(
         documents.event_documents(events_raw), documents.product_documents(prods, cats), user_docs
     ).collect()
-    assert len(r5) == 5 and len({r["product_id"] for r in r5}) == 4
+    assert len(joined_then_ranked) == 5 and len({r["product_id"] for r in joined_then_ranked}) == 4
 
 
 def test_repeated_event_gives_parallel_edges(spark):
@@ -321,11 +321,11 @@ def test_conversion_variants_agree_on_clean_data(spark):
     typed = normalize.build_messages(msgs, keep_order=True)
     devices = normalize.build_user_devices(msgs, fps)
     campaigns = normalize.build_campaigns(camps)
-    r1 = sorted(tuple(r) for r in conversion.campaign_conversion(typed.drop("src_ord"), devices, campaigns).collect())
+    on_tables = sorted(tuple(r) for r in conversion.campaign_conversion(typed.drop("src_ord"), devices, campaigns).collect())
     camp_docs = documents.campaign_documents(
         normalize.campaign_rows(camps), normalize.bulk_attribute_rows(camps), normalize.subject_attribute_rows(camps)
     )
-    r2 = sorted(tuple(r) for r in conversion.campaign_conversion_documents(documents.message_documents(typed.drop("src_ord")), camp_docs).collect())
+    on_documents = sorted(tuple(r) for r in conversion.campaign_conversion_documents(documents.message_documents(typed.drop("src_ord")), camp_docs).collect())
     nodes = graph.campaign_nodes(
         normalize.campaign_rows(camps), normalize.bulk_attribute_rows(camps), normalize.subject_attribute_rows(camps)
     )
@@ -333,10 +333,10 @@ def test_conversion_variants_agree_on_clean_data(spark):
     users = graph.user_nodes(normalize.build_users(msgs, fps))
     sent = graph.sent_message_edges(typed, nodes, message_nodes)
     received = graph.user_received_edges(typed, graph.device_nodes(devices), users, message_nodes)
-    r3 = sorted(tuple(r) for r in conversion.campaign_conversion_graph(nodes, message_nodes, sent, received).collect())
-    assert len(r1) == 2 and r1 == r3
+    on_graph = sorted(tuple(r) for r in conversion.campaign_conversion_graph(nodes, message_nodes, sent, received).collect())
+    assert len(on_tables) == 2 and on_tables == on_graph
     # One device per user: counting clients gives the same numbers (rounding aside).
-    assert [r[:5] for r in r1] == [r[:5] for r in r2]
+    assert [r[:5] for r in on_tables] == [r[:5] for r in on_documents]
 
 
 def test_top_product_variants_agree_with_one_category_per_product(spark):
@@ -344,14 +344,14 @@ def test_top_product_variants_agree_with_one_category_per_product(spark):
     devices = normalize.build_user_devices(msgs, fps)
     prods = normalize.build_products(events_raw)
     cats = normalize.build_categories(events_raw)
-    r4 = sorted(tuple(r) for r in products.top_products(normalize.build_events(events_raw), devices, prods, cats).collect())
+    ranked_then_joined = sorted(tuple(r) for r in products.top_products(normalize.build_events(events_raw), devices, prods, cats).collect())
     user_docs = documents.user_documents(
         normalize.build_users(msgs, fps), spark.createDataFrame([], "user_id_1 bigint, user_id_2 bigint"), devices
     )
-    r5 = sorted(tuple(r) for r in products.top_products_documents(
+    joined_then_ranked = sorted(tuple(r) for r in products.top_products_documents(
         documents.event_documents(events_raw), documents.product_documents(prods, cats), user_docs
     ).collect())
-    assert r4 and r4 == r5
+    assert ranked_then_joined and ranked_then_joined == joined_then_ranked
 
 
 def test_last_touch_attribution_boundaries(spark):
