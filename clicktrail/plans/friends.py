@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicktrail.operators.components import connected_components
 from clicktrail.operators.sets import symmetrize_pairs
-from clicktrail.session import shared_dir
+from clicktrail.session import stored
 
 
 def adjacency(user_friends: DataFrame) -> DataFrame:
@@ -27,58 +28,24 @@ def vertices(user_friends: DataFrame) -> DataFrame:
     return ids.where(F.col("user_id").isNotNull()).distinct()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Connect every larger neighbour of each vertex to the smallest vertex it sees."""
-    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    low = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
-    return (
-        both.where(F.col("dst") > F.col("src"))
-        .join(low, "src")
-        .select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-        .distinct()
-    )
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Connect every vertex and its smaller neighbours to the smallest of them."""
-    down = edges.select(
-        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
-    ).where(F.col("src") != F.col("dst"))
-    low = down.groupBy("src").agg(F.min("dst").alias("m"))
-    linked = down.join(low, "src")
-    moved = linked.where(F.col("dst") != F.col("m")).select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-    centre = low.select("src", F.col("m").alias("dst"))
-    return moved.unionByName(centre).distinct()
-
-
-def friend_components(user_friends: DataFrame, max_rounds: int = 64) -> DataFrame:
+def friend_components(user_friends: DataFrame) -> DataFrame:
     """Label every vertex with the smallest id in its connected component.
 
-    Uses the alternating large-star / small-star rounds of Kiveris et al.
-    (2014), which converge in a logarithmic number of rounds and only ever
-    shuffle edges keyed by vertex with ``min`` aggregates, so a huge
-    component never gathers in one task.  Each round's edges are
-    checkpointed to the session's checkpoint folder to keep the plan short,
-    and the loop stops when a round changes nothing.  Returns ``user_id``,
-    ``component_id`` and ``component_size``.
+    Returns ``user_id``, ``component_id`` and ``component_size``.  Labels are
+    stored before the sizes are joined back, so the members of a component
+    that holds much of the graph can be split over tasks.
     """
-    shared_dir(user_friends.sparkSession)
-    edges = adjacency(user_friends).where(F.col("src") < F.col("dst")).checkpoint()
-    previous = -1
-    for _ in range(max_rounds):
-        edges = _small_star(_large_star(edges)).checkpoint()
-        signature = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst"))).first()
-        current = (signature[0], signature[1])
-        if current == previous:
-            break
-        previous = current
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    labels = edges.groupBy(F.col("src").alias("user_id")).agg(F.min("dst").alias("component_id"))
-    labelled = vertices(user_friends).join(labels, "user_id", "left").withColumn(
-        "component_id", F.least(F.coalesce("component_id", "user_id"), F.col("user_id"))
+    pairs = user_friends.select("user_id_1", "user_id_2")
+    labels = connected_components(pairs, "user_id_1", "user_id_2")
+    labelled = stored(
+        vertices(user_friends)
+        .join(labels.withColumnRenamed("vertex", "user_id"), "user_id", "left")
+        .select("user_id", F.coalesce("component", "user_id").alias("component_id")),
+        "friend_components",
+    )
+    sizes = stored(
+        labelled.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size")), "component_sizes"
     )
-    sizes = labelled.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
     return labelled.join(sizes, "component_id").select("user_id", "component_id", "component_size")
 
 
