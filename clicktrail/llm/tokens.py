@@ -13,11 +13,15 @@ JSON, its size as a little-endian 32-bit number, and ``MAGIC``.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+import os
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import regex
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -31,6 +35,51 @@ MAGIC = b"IDPLANES"
 BLOCK_IDS = 1 << 18
 PLANES = {"byte": 4, "bit": 32}
 END_ID = 0
+# How byte-level tokenizers cut a text into pieces, each encoded by itself.
+PIECES = regex.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
+    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
+)
+# From here on, Unicode versions may disagree on what is a letter.
+LATER_SCRIPTS = regex.compile("[^\0-\u2fff]")
+KNOWN_PIECES = 200_000
+
+
+@lru_cache(1)
+def encoder(tokenizer_json: str) -> Callable[[str], np.ndarray]:
+    """A function from a text to its ids, without special tokens.
+
+    Strings of special tokens are ordinary text.  Where the tokenizer is a
+    plain byte-level one, pieces seen before are not encoded again; the ids
+    are those of the whole text.  At most ``KNOWN_PIECES`` are remembered.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks run in parallel already
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.encode_special_tokens = True
+    config = json.loads(tokenizer_json)
+    cut = config.get("pre_tokenizer") or {}
+    alone = cut.get("type") == "ByteLevel" and cut.get("use_regex") and not cut.get("add_prefix_space")
+    alone = alone and not config.get("normalizer") and not config.get("truncation") and not config.get("padding")
+
+    def whole(text: str) -> list[int]:
+        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    class Known(dict):
+        def __missing__(self, piece: str) -> list[int]:
+            if len(self) >= KNOWN_PIECES:
+                self.clear()
+            found = self[piece] = whole(piece)
+            return found
+
+    known = Known()
+
+    def encode(text: str) -> np.ndarray:
+        if not alone or LATER_SCRIPTS.search(text):
+            return np.array(whole(text), "<u4")
+        pieces = (m.group() for m in PIECES.finditer(text)) if len(text) > 1_000_000 else PIECES.findall(text)
+        return np.fromiter(chain.from_iterable(map(known.__getitem__, pieces)), "<u4")
+
+    return encode
 
 
 def to_planes(ids: np.ndarray, kind: str) -> list[bytes]:
@@ -162,17 +211,11 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, planes: str = "byte"
         encode, writer, part = None, None, TaskContext.get().partitionId()
         for batch in batches:
             if writer is None:
-                tokenizer = Tokenizer.from_str(sent.value)
-                tokenizer.encode_special_tokens = True
-                encode = tokenizer.encode_batch_fast
+                encode = encoder(sent.value)
                 path, file = store.create(folder, f"part-{part:06d}", ".ids")
                 writer = Writer(file, planes, block_ids)
-            known = batch["doc_id"].notna()
-            for start in range(0, len(batch), 64):
-                some = slice(start, start + 64)
-                found = encode([t or "" for t in batch["text"][some]], add_special_tokens=False)
-                for doc_id, there, tokens in zip(batch["doc_id"][some], known[some], found):
-                    writer.add(int(doc_id) if there else None, np.array([*tokens.ids, END_ID], "<u4"))
+            for doc_id, there, text in zip(batch["doc_id"], batch["doc_id"].notna(), batch["text"]):
+                writer.add(int(doc_id) if there else None, np.append(encode(text or ""), np.uint32(END_ID)))
         if writer is not None:
             writer.close()
             yield pd.DataFrame({"part": [part], "path": [path], "documents": [len(writer.ids)], "ids": [writer.total]})
@@ -210,6 +253,6 @@ def read_token_files(files: DataFrame) -> DataFrame:
 
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     placed = files.select("part", "path", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("first"))
-    return placed.repartition("path").mapInPandas(
+    return placed.repartition(max(1, files.count()), "path").mapInPandas(
         scan, "doc_id long, start long, n_tokens long, ids_crc32 long, path string"
     )

@@ -190,6 +190,6 @@ def read_archives(files: DataFrame) -> DataFrame:
                     ]
                 yield pd.DataFrame(rows, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    return files.select("path").repartition("path").mapInPandas(
+    return files.select("path").repartition(max(1, files.count()), "path").mapInPandas(
         scan, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, path string"
     )

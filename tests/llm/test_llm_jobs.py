@@ -325,6 +325,17 @@ def test_token_planes_and_files_return_the_same_ids():
             assert np.array_equal(np.concatenate([np.empty(0, "<u4"), *pieces]), ids)
 
 
+def test_remembered_pieces_give_the_ids_of_whole_texts():
+    model = jobs.tokenizer_json()
+    plain, encode = Tokenizer.from_str(model), tokens.encoder(model)
+    plain.encode_special_tokens = True
+    rng = random.Random(11)
+    signs = [" ", "  ", "\n", "\t", "\x1f", "\u00a0", "'s", "'", "é", "ß", "½", "<|endoftext|>", "中", "12", "don't", "Sun", "!"]
+    for _ in range(2000):
+        text = "".join(rng.choice(signs) for _ in range(rng.randrange(20)))
+        assert encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_token_files_of_odd_documents(odd, none):
     model = jobs.tokenizer_json()
     plain = Tokenizer.from_str(model)
