@@ -16,7 +16,6 @@ import json
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -42,16 +41,17 @@ PIECES = regex.compile(
 )
 # From here on, Unicode versions may disagree on what is a letter.
 LATER_SCRIPTS = regex.compile("[^\0-\u2fff]")
-KNOWN_PIECES = 200_000
+KNOWN_PIECES = 300_000
+TEXTS_AT_ONCE = 32
 
 
 @lru_cache(1)
-def encoder(tokenizer_json: str) -> Callable[[str], np.ndarray]:
-    """A function from a text to its ids, without special tokens.
+def encoder(tokenizer_json: str) -> Callable[[list[str]], list[np.ndarray]]:
+    """A function from texts to their ids, without special tokens.
 
     Strings of special tokens are ordinary text.  Where the tokenizer is a
     plain byte-level one, pieces seen before are not encoded again; the ids
-    are those of the whole text.  At most ``KNOWN_PIECES`` are remembered.
+    are those of the whole text.  About ``KNOWN_PIECES`` are remembered.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks run in parallel already
     tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -60,24 +60,23 @@ def encoder(tokenizer_json: str) -> Callable[[str], np.ndarray]:
     cut = config.get("pre_tokenizer") or {}
     alone = cut.get("type") == "ByteLevel" and cut.get("use_regex") and not cut.get("add_prefix_space")
     alone = alone and not config.get("normalizer") and not config.get("truncation") and not config.get("padding")
-
-    def whole(text: str) -> list[int]:
-        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    class Known(dict):
-        def __missing__(self, piece: str) -> list[int]:
-            if len(self) >= KNOWN_PIECES:
-                self.clear()
-            found = self[piece] = whole(piece)
-            return found
-
-    known = Known()
-
-    def encode(text: str) -> np.ndarray:
-        if not alone or LATER_SCRIPTS.search(text):
-            return np.array(whole(text), "<u4")
-        pieces = (m.group() for m in PIECES.finditer(text)) if len(text) > 1_000_000 else PIECES.findall(text)
-        return np.fromiter(chain.from_iterable(map(known.__getitem__, pieces)), "<u4")
+    known: dict[str, bytes] = {}
+
+    def whole(texts: list[str]) -> list[bytes]:
+        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in found]
+
+    def encode(texts: list[str]) -> list[np.ndarray]:
+        cuts = [PIECES.findall(t) if alone and not LATER_SCRIPTS.search(t) else [t] for t in texts]
+        if len(known) > KNOWN_PIECES:
+            known.clear()
+        new = list(set().union(*cuts) - known.keys())
+        known.update(zip(new, whole(new)))
+        found = [np.frombuffer(b"".join(map(known.__getitem__, c)), "<u4") for c in cuts]
+        for cut in cuts:
+            if len(cut) == 1:  # whole texts, which are not worth remembering
+                known.pop(cut[0], None)
+        return found
 
     return encode
 
@@ -214,8 +213,11 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, planes: str = "byte"
                 encode = encoder(sent.value)
                 path, file = store.create(folder, f"part-{part:06d}", ".ids")
                 writer = Writer(file, planes, block_ids)
-            for doc_id, there, text in zip(batch["doc_id"], batch["doc_id"].notna(), batch["text"]):
-                writer.add(int(doc_id) if there else None, np.append(encode(text or ""), np.uint32(END_ID)))
+            known = batch["doc_id"].notna()
+            for some in (slice(a, a + TEXTS_AT_ONCE) for a in range(0, len(batch), TEXTS_AT_ONCE)):
+                found = encode([t or "" for t in batch["text"][some]])
+                for doc_id, there, ids in zip(batch["doc_id"][some], known[some], found):
+                    writer.add(int(doc_id) if there else None, np.append(ids, np.uint32(END_ID)))
         if writer is not None:
             writer.close()
             yield pd.DataFrame({"part": [part], "path": [path], "documents": [len(writer.ids)], "ids": [writer.total]})

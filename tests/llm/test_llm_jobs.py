@@ -331,9 +331,10 @@ def test_remembered_pieces_give_the_ids_of_whole_texts():
     plain.encode_special_tokens = True
     rng = random.Random(11)
     signs = [" ", "  ", "\n", "\t", "\x1f", "\u00a0", "'s", "'", "é", "ß", "½", "<|endoftext|>", "中", "12", "don't", "Sun", "!"]
-    for _ in range(2000):
-        text = "".join(rng.choice(signs) for _ in range(rng.randrange(20)))
-        assert encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
+    texts = ["".join(rng.choice(signs) for _ in range(rng.randrange(20))) for _ in range(2000)]
+    for at in range(0, 2000, 50):
+        for text, ids in zip(texts[at : at + 50], encode(texts[at : at + 50]), strict=True):
+            assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
 def test_token_files_of_odd_documents(odd, none):
