@@ -16,11 +16,11 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     ``component``, one row per vertex that has an edge to another vertex.
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014)
-    until a round changes nothing, which takes a logarithmic number of rounds.
-    A large component ends as a star, whose centre then holds a large share of
-    the edges.  The smallest neighbours are therefore written to the shared
-    folder before they are joined back: both sides of the join are then dealt
-    out afresh, and adaptive execution can split the centre's edges over tasks.
+    until every component is a star, which takes a logarithmic number of
+    rounds.  The centre of a large component then holds a large share of the
+    edges.  Links and smallest neighbours are therefore written to the shared
+    folder before they are joined: both sides of the join are dealt out
+    afresh, and adaptive execution can split the centre's edges over tasks.
     """
     links = stored(
         edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
@@ -28,22 +28,20 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
         .distinct(),
         "components",
     )
-    seen = None
     while True:
-        state = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first()
-        if state == seen or not state[0]:
-            break
-        seen = state
-        # Large star: every larger neighbour moves to the smallest vertex around.
-        lowest = stored(
-            links.select(F.col("high").alias("vertex"), F.col("low").alias("seen"))
-            .unionByName(links.select(F.col("low").alias("vertex"), F.col("low").alias("seen")))
-            .groupBy("vertex").agg(F.min("seen").alias("centre")),
+        # For each vertex: the smallest vertex around, its links down, and its links up.
+        around = stored(
+            links.select(F.col("high").alias("vertex"), F.col("low").alias("seen"), F.lit(1).alias("down"))
+            .unionByName(links.select(F.col("low").alias("vertex"), F.col("low").alias("seen"), F.lit(0).alias("down")))
+            .groupBy("vertex")
+            .agg(F.min("seen").alias("centre"), F.sum("down").alias("down"), F.count_if(F.col("down") == 0).alias("up")),
             "components",
         )
+        if around.where("down > 1 OR down = 1 AND up > 0").isEmpty():
+            break
+        # Large star: every larger neighbour moves to the smallest vertex around.
         moved = stored(
-            links.join(lowest, links["low"] == lowest["vertex"])
-            .select("high", F.col("centre").alias("low")).distinct(),
+            links.join(around, links["low"] == around["vertex"]).select("high", F.col("centre").alias("low")).distinct(),
             "components",
         )
         # Small star: a vertex and its smaller neighbours move to the smallest of them.
