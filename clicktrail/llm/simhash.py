@@ -183,9 +183,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
         .withColumnRenamed("vertex", "fp").join(firsts, "fp"),
         "linked_fingerprints",
     )
-    smallest = stored(
-        linked.groupBy("component").agg(F.min("first_id").alias("component_id")), "component_firsts"
-    )
+    smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
     # One row per fingerprint, stored: the copies of one text may be split over tasks.
     labels = stored(
         firsts.join(linked.join(smallest, "component").select("fp", "component", "component_id"), "fp", "left").select(
