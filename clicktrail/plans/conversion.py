@@ -118,17 +118,14 @@ def approx_campaign_reach(
     messages: DataFrame,
     devices: DataFrame,
     campaigns: DataFrame,
-    rsd: float = 0.01,
-    exact_below: int = 200,
+    log_entries: int = 14,
 ) -> DataFrame:
     """Campaign conversion with approximate distinct user counts.
 
-    Each campaign keeps a fixed-size HyperLogLog++ sketch
-    (``approx_count_distinct`` at relative standard deviation ``rsd``)
-    instead of shuffling one row per user, so the largest campaigns cost no
-    more than small ones.  Small counts must be exact, and a sketch can be
-    off by one there, so every count whose estimate is below ``exact_below``
-    is recounted exactly from the rows of just those campaigns.
+    Each campaign keeps two theta sketches of ``2 ** log_entries`` entries at
+    most instead of shuffling one row per user, so the largest campaigns cost
+    no more than small ones.  A sketch that is not full is exact, and a full
+    one of the default size is off by about 0.8%.
     """
     group = ["campaign_id", "campaign_type", "channel"]
     joined = (
@@ -140,39 +137,12 @@ def approx_campaign_reach(
         )
         .select(*group, "user_id", "bought")
     )
-    est = joined.groupBy(*group).agg(
-        F.approx_count_distinct("user_id", rsd).alias("received"),
-        F.approx_count_distinct(F.when(F.col("bought"), F.col("user_id")), rsd).alias("purchased"),
-    )
+    def users(condition: F.Column) -> F.Column:
+        sketch = F.theta_sketch_agg(F.when(condition, F.col("user_id")), log_entries)
+        return F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("double")
 
-    # One exact pass over the rows of small groups only: every row of a group
-    # whose reach estimate is small, and the purchase rows of a group whose
-    # purchase estimate is small.  Per group, the (group, user) rows then give
-    # the exact reach (when all rows were taken) and the exact purchasers.
-    small = est.select(
-        *group,
-        (F.col("received") < exact_below).alias("_small_r"),
-        (F.col("purchased") < exact_below).alias("_small_p"),
-    ).where(F.col("_small_r") | F.col("_small_p"))
-    exact = (
-        joined.where(F.col("user_id").isNotNull())
-        .join(small, group)
-        .where(F.col("_small_r") | F.col("bought"))
-        .groupBy(*group, "user_id")
-        .agg(F.max(F.col("bought").cast("int")).alias("_bought"))
-        .groupBy(*group)
-        .agg(F.count(F.lit(1)).alias("_received"), F.sum("_bought").alias("_purchased"))
-    )
-    out = est.join(exact, group, "left").select(
-        *group,
-        F.when(F.col("received") < exact_below, F.coalesce("_received", F.lit(0)))
-        .otherwise(F.col("received"))
-        .cast("double")
-        .alias("users_received_est"),
-        F.when(F.col("purchased") < exact_below, F.coalesce("_purchased", F.lit(0)))
-        .otherwise(F.col("purchased"))
-        .cast("double")
-        .alias("users_purchased_est"),
+    out = joined.groupBy(*group).agg(
+        users(F.lit(True)).alias("users_received_est"), users(F.col("bought")).alias("users_purchased_est")
     )
     return out.withColumn(
         "purchase_percentage_est",

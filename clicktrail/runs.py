@@ -44,11 +44,11 @@ class Tables:
     nothing before that point.
     """
 
-    def __init__(self, spark: SparkSession, root: str, reuse: bool = False):
+    def __init__(self, spark: SparkSession, root: str, reuse: bool = False, dense: bool = False):
         self.spark = spark
         self.root = root
         self.reuse = reuse
-        self.raw: RawInputs = read_raw_inputs(spark, root)
+        self.raw: RawInputs = read_raw_inputs(spark, root, dense)
         self._kept: dict[str, DataFrame] = {}
 
     def _shared(self, name: str, build) -> DataFrame:
@@ -566,12 +566,12 @@ def build_property_graph(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_messages_csv_parts(spark: SparkSession, root: str) -> DataFrame:
-    typed = normalize.build_messages(Tables(spark, root).raw.messages, keep_order=True)
+    typed = normalize.build_messages(Tables(spark, root, dense=True).raw.messages, keep_order=True)
     return pipelines.export_messages_csv_parts(typed, fresh_dir(spark, "export_messages_csv_parts"))
 
 
 def export_message_json_chunks(spark: SparkSession, root: str) -> DataFrame:
-    docs = Collections(Tables(spark, root)).messages(keep_order=True)
+    docs = Collections(Tables(spark, root, dense=True)).messages(keep_order=True)
     return pipelines.export_message_json_chunks(docs, fresh_dir(spark, "export_message_json_chunks"))
 
 

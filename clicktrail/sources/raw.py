@@ -1,18 +1,20 @@
 """Read the raw input tables with declared schemas and their file order.
 
 Several cleaning rules depend on file order ("the earliest row wins").  Each
-raw table therefore gets ``src_ord``: the row's 0-based position in the
-table, counting files in path order and rows within each file.  Parquet
-exposes the in-file position as ``_metadata.row_index``, so no extra pass is
-needed for a single file; for several files a per-file row count (one row
-per file, broadcast) supplies each file's starting offset.
+raw table therefore gets ``src_ord``, a number that grows with the row's
+position in the table: files in path order, then rows within each file.  It
+comes from the list of files and Parquet's row index, so no row is read twice.
+Exports that need the exact position of every row ask for ``dense`` numbers,
+which takes a count of the rows of each file first.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,30 +23,47 @@ from clicktrail.schemas import RAW_SCHEMAS
 ORDER = "src_ord"
 
 
-def with_file_order(df: DataFrame, name: str = ORDER) -> DataFrame:
-    """Add the global 0-based file position of each row of a file-backed DataFrame."""
-    if len(df.inputFiles()) <= 1:
+# Room for the rows of one file in ``src_ord``.
+FILE_ROWS = 1 << 40
+
+
+# File lists and file metadata write "file:///x" and "file:/x" for the same file.
+SLASHES = re.compile(":/+")
+
+
+def one_slash(path: Column) -> Column:
+    """A file's URI with one slash after its scheme."""
+    return F.regexp_replace(path, "^([^:/]+):/+", "$1:/")
+
+
+def with_file_order(df: DataFrame, name: str = ORDER, dense: bool = False) -> DataFrame:
+    """Add a number that orders the rows of a file-backed DataFrame; 0, 1, 2 ... if ``dense``."""
+    files = sorted(df.inputFiles())
+    if len(files) <= 1:
         return df.withColumn(name, F.col("_metadata.row_index"))
     tagged = df.withColumns(
-        {"_src_file": F.col("_metadata.file_path"), "_src_row": F.col("_metadata.row_index")}
-    )
-    per_file = tagged.groupBy("_src_file").agg(F.count(F.lit(1)).alias("_src_rows"))
-    # One row per file: the window runs over the file list, not over the data.
-    earlier = Window.orderBy("_src_file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_file.select(
-        "_src_file", F.coalesce(F.sum("_src_rows").over(earlier), F.lit(0)).alias("_src_offset")
+        {"_src_file": one_slash(F.col("_metadata.file_path")), "_src_row": F.col("_metadata.row_index")}
     )
+    listed = [SLASHES.sub(":/", f, count=1) for f in files]
+    if dense:
+        sizes = {r["_src_file"]: r["count"] for r in tagged.groupBy("_src_file").count().collect()}
+        starts = accumulate((sizes.get(f, 0) for f in listed), initial=0)
+    else:
+        starts = (i * FILE_ROWS for i in range(len(files)))
+    offsets = df.sparkSession.createDataFrame(list(zip(listed, starts)), "_src_file string, _src_offset long")
     return (
-        tagged.join(F.broadcast(offsets), "_src_file")
-        .withColumn(name, F.col("_src_offset") + F.col("_src_row"))
+        tagged.join(offsets, "_src_file", "left")
+        .withColumn(name, F.coalesce("_src_offset", F.raise_error("a file is missing in the list")) + F.col("_src_row"))
         .drop("_src_file", "_src_row", "_src_offset")
     )
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType, ordered: bool = True) -> DataFrame:
+def read_table(
+    spark: SparkSession, path: str, schema: StructType, ordered: bool = True, dense: bool = False
+) -> DataFrame:
     """Read one Parquet table with a declared schema, adding ``src_ord`` when ``ordered``."""
     df = spark.read.schema(schema).parquet(path)
-    return with_file_order(df) if ordered else df
+    return with_file_order(df, dense=dense) if ordered else df
 
 
 def table_path(root: str, name: str) -> str:
@@ -63,15 +82,15 @@ class RawInputs:
     friends: DataFrame
 
 
-def read_raw(spark: SparkSession, root: str, name: str, ordered: bool = True) -> DataFrame:
+def read_raw(spark: SparkSession, root: str, name: str, ordered: bool = True, dense: bool = False) -> DataFrame:
     """Read raw table ``name`` from folder ``root`` with its declared schema."""
-    return read_table(spark, table_path(root, name), RAW_SCHEMAS[name], ordered)
+    return read_table(spark, table_path(root, name), RAW_SCHEMAS[name], ordered, dense)
 
 
-def read_raw_inputs(spark: SparkSession, root: str) -> RawInputs:
-    """Read the five raw inputs from folder ``root``."""
+def read_raw_inputs(spark: SparkSession, root: str, dense: bool = False) -> RawInputs:
+    """Read the five raw inputs from folder ``root``; messages are numbered without gaps if ``dense``."""
     return RawInputs(
-        messages=read_raw(spark, root, "messages"),
+        messages=read_raw(spark, root, "messages", dense=dense),
         campaigns=read_raw(spark, root, "campaigns"),
         first_purchases=read_raw(spark, root, "first_purchases"),
         shop_events=read_raw(spark, root, "shop_events"),

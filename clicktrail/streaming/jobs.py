@@ -30,11 +30,15 @@ from clicktrail.streaming import store
 def read_stream(
     spark: SparkSession, folder: str, pattern: str, schema: StructType, max_files: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files of ``folder`` matching ``pattern``, adding ``src_ord``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Stream the Parquet files of ``folder`` matching ``pattern``, adding ``src_ord``.
+
+    A match may also be a folder, as tables of several files are; then its files are read.
+    The braces make the path a glob, as a plain path would have to be a folder.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    df = reader.parquet(folder)
+    df = reader.parquet(f"{folder.rstrip('/')}/{{{pattern}}}")
     return df.withColumn(
         ORDER, F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
     )

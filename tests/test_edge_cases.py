@@ -385,3 +385,21 @@ def test_last_touch_attribution_boundaries(spark):
         ("bulk_3", 1, Decimal("4.00")),
         ("bulk_5", 1, Decimal("3.00")),
     ]
+
+
+def test_conversion_reports_on_hand_made_campaigns(spark):
+    """Two campaigns and four clients of three users, with the expected rows worked out by hand."""
+    messages = spark.createDataFrame(
+        [("bulk_1", 11, "x"), ("bulk_1", 12, None), ("bulk_1", 21, None), ("bulk_1", 99, "x"), ("trigger_1", 31, "x"), ("bulk_7", 31, "x")],
+        "campaign_type_id string, client_id long, purchased_at string",
+    )
+    devices = spark.createDataFrame([(11, 1), (12, 1), (21, 2), (31, 3)], "client_id long, user_id long")
+    campaigns = spark.createDataFrame(
+        [("bulk_1", 1, "bulk", "email"), ("trigger_1", 1, "trigger", "sms"), ("bulk_2", 2, "bulk", "email")],
+        "campaign_type_id string, campaign_id long, campaign_type string, channel string",
+    )
+    got = conversion.campaign_conversion(messages, devices, campaigns).collect()
+    rows = [(r.campaign_id, r.campaign_type, r.channel, r.users_received, r.users_purchased, float(r.purchase_percentage)) for r in got]
+    assert rows == [(1, "trigger", "sms", 1, 1, 100.0), (1, "bulk", "email", 2, 1, 50.0)]
+    rough = conversion.approx_campaign_reach(messages, devices, campaigns).collect()
+    assert {(r.campaign_type, r.users_received_est, r.users_purchased_est) for r in rough} == {("trigger", 1.0, 1.0), ("bulk", 2.0, 1.0)}
