@@ -21,6 +21,7 @@ from clicktrail.session import stored
 # Up to here, sums of whole numbers are exact in double precision.
 EXACT = float(1 << 53)
 STEP = 1024
+MOST_TASKS = 20_000
 
 
 def block_top(
@@ -110,6 +111,9 @@ def top_by_inner_product(vectors: DataFrame, is_query, k: int = 20, pivots: int
     others = rows.select(
         "vec_id", "vector", "size", numbers(query_blocks).alias("a"), F.pmod(block, F.lit(row_blocks)).alias("b")
     )
+    # A fixed number of tasks: blocks are small in bytes, so Spark would put many in one task.
+    tasks = min(row_blocks * query_blocks, MOST_TASKS)
+    queries, others = (df.repartition(tasks, "size", "a", "b") for df in (queries, others))
     pairs = queries.groupBy("size", "a", "b").cogroup(others.groupBy("size", "a", "b"))
     best = pairs.applyInPandas(compare, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
