@@ -14,13 +14,15 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
-import regex
+import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -34,15 +36,10 @@ MAGIC = b"IDPLANES"
 BLOCK_IDS = 1 << 18
 PLANES = {"byte": 4, "bit": 32}
 END_ID = 0
-# How byte-level tokenizers cut a text into pieces, each encoded by itself.
-PIECES = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
-    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
-)
-# From here on, Unicode versions may disagree on what is a letter.
-LATER_SCRIPTS = regex.compile("[^\0-\u2fff]")
-KNOWN_PIECES = 300_000
-TEXTS_AT_ONCE = 32
+# Byte-level tokenizers start a new piece at every space that touches no other white space.
+LOOSE_SPACE = re.compile(r" (?:\s|\Z)|\s ")
+KNOWN_CHARS = 8_000_000
+CHARS_AT_ONCE = 4_000_000
 
 
 @lru_cache(1)
@@ -50,8 +47,9 @@ def encoder(tokenizer_json: str) -> Callable[[list[str]], list[np.ndarray]]:
     """A function from texts to their ids, without special tokens.
 
     Strings of special tokens are ordinary text.  Where the tokenizer is a
-    plain byte-level one, pieces seen before are not encoded again; the ids
-    are those of the whole text.  About ``KNOWN_PIECES`` are remembered.
+    plain byte-level one, texts are cut at spaces and a word seen before is not
+    encoded again; the ids are those of the whole text.  Words of about
+    ``KNOWN_CHARS`` characters are remembered.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks run in parallel already
     tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -60,27 +58,68 @@ def encoder(tokenizer_json: str) -> Callable[[list[str]], list[np.ndarray]]:
     cut = config.get("pre_tokenizer") or {}
     alone = cut.get("type") == "ByteLevel" and cut.get("use_regex") and not cut.get("add_prefix_space")
     alone = alone and not config.get("normalizer") and not config.get("truncation") and not config.get("padding")
+    vocabulary = tokenizer.get_vocab()
+    opens_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+    opens_word[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # stands for a space
     known: dict[str, bytes] = {}
+    known_chars = 0
 
-    def whole(texts: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+    def whole(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(texts: list[str]) -> list[np.ndarray]:
-        cuts = [PIECES.findall(t) if alone and not LATER_SCRIPTS.search(t) else [t] for t in texts]
-        if len(known) > KNOWN_PIECES:
+    def learn(words: list[str]) -> None:
+        nonlocal known_chars
+        if known_chars > KNOWN_CHARS:
             known.clear()
-        new = list(set().union(*cuts) - known.keys())
-        known.update(zip(new, whole(new)))
-        found = [np.frombuffer(b"".join(map(known.__getitem__, c)), "<u4") for c in cuts]
-        for cut in cuts:
-            if len(cut) == 1:  # whole texts, which are not worth remembering
-                known.pop(cut[0], None)
-        return found
+            known_chars = 0
+        new = [w for w in words if w not in known]
+        if new:
+            ids = whole([" " + " ".join(new)])[0]
+            starts = 4 * np.flatnonzero(opens_word[ids])
+            data = ids.tobytes()
+            known.update(zip(new, [data[a:b] for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(data)])]))
+            known_chars += sum(map(len, new))
+
+    def by_word(texts: list[str]) -> list[np.ndarray]:
+        words = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        offsets = np.asarray(words.offsets)
+        # The first word of a text has no space before it.
+        later = np.ones(offsets[-1], bool)
+        later[offsets[:-1]] = False
+        coded = words.flatten().filter(pa.array(later)).dictionary_encode()
+        distinct, codes = coded.dictionary.to_pylist(), np.asarray(coded.indices)
+        learn(distinct)
+        found = [known[w] for w in distinct]
+        sizes = np.array([len(f) // 4 for f in found], np.int64)
+        starts = np.cumsum(sizes) - sizes
+        ends = np.concatenate(([0], np.cumsum(sizes[codes])))
+        places = np.arange(ends[-1]) + np.repeat(starts[codes] - ends[:-1], sizes[codes])
+        ids = np.frombuffer(b"".join(found), "<u4")[places]
+        bounds = ends[offsets - np.arange(len(offsets))]
+        firsts = whole([t.partition(" ")[0] for t in texts])
+        return [np.concatenate((first, ids[a:b])) for first, a, b in zip(firsts, bounds, bounds[1:])]
+
+    def encode(texts: list[str]) -> list[np.ndarray]:
+        plain = [bool(alone) and not LOOSE_SPACE.search(t) for t in texts]
+        cut = iter(by_word([t for t, p in zip(texts, plain) if p]) if any(plain) else [])
+        rest = iter(whole([t for t, p in zip(texts, plain) if not p]))
+        return [next(cut if p else rest) for p in plain]
 
     return encode
 
 
+def portions(texts: list[str], most_chars: int = CHARS_AT_ONCE) -> Iterator[slice]:
+    """Slices of a list of texts that hold about ``most_chars`` characters each, or one text."""
+    start, held = 0, 0
+    for i, text in enumerate(texts):
+        if held and held + len(text) > most_chars:
+            yield slice(start, i)
+            start, held = i, 0
+        held += len(text)
+    if start < len(texts):
+        yield slice(start, len(texts))
+
+
 def to_planes(ids: np.ndarray, kind: str) -> list[bytes]:
     """The planes of a block of unsigned 32-bit ids, lowest first."""
     table = ids.astype("<u4").view(np.uint8).reshape(-1, 4)
@@ -213,9 +252,9 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, planes: str = "byte"
                 encode = encoder(sent.value)
                 path, file = store.create(folder, f"part-{part:06d}", ".ids")
                 writer = Writer(file, planes, block_ids)
-            known = batch["doc_id"].notna()
-            for some in (slice(a, a + TEXTS_AT_ONCE) for a in range(0, len(batch), TEXTS_AT_ONCE)):
-                found = encode([t or "" for t in batch["text"][some]])
+            known, texts = batch["doc_id"].notna(), [t or "" for t in batch["text"]]
+            for some in portions(texts):
+                found = encode(texts[some])
                 for doc_id, there, ids in zip(batch["doc_id"][some], known[some], found):
                     writer.add(int(doc_id) if there else None, np.append(ids, np.uint32(END_ID)))
         if writer is not None:
