@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from zlib import crc32
@@ -37,7 +36,7 @@ BLOCK_IDS = 1 << 18
 PLANES = {"byte": 4, "bit": 32}
 END_ID = 0
 # Byte-level tokenizers start a new piece at every space that touches no other white space.
-LOOSE_SPACE = re.compile(r" (?:\s|\Z)|\s ")
+LOOSE_SPACE = r" (?:[\x09-\x0d\x1c-\x1f\x{85}\pZ]|\z)|[\x09-\x0d\x1c-\x1f\x{85}\pZ] "
 KNOWN_CHARS = 8_000_000
 CHARS_AT_ONCE = 4_000_000
 
@@ -80,8 +79,8 @@ def encoder(tokenizer_json: str) -> Callable[[list[str]], list[np.ndarray]]:
             known.update(zip(new, [data[a:b] for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(data)])]))
             known_chars += sum(map(len, new))
 
-    def by_word(texts: list[str]) -> list[np.ndarray]:
-        words = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+    def by_word(texts: pa.Array) -> list[np.ndarray]:
+        words = pc.split_pattern(texts, " ")
         offsets = np.asarray(words.offsets)
         # The first word of a text has no space before it.
         later = np.ones(offsets[-1], bool)
@@ -96,12 +95,13 @@ def encoder(tokenizer_json: str) -> Callable[[list[str]], list[np.ndarray]]:
         places = np.arange(ends[-1]) + np.repeat(starts[codes] - ends[:-1], sizes[codes])
         ids = np.frombuffer(b"".join(found), "<u4")[places]
         bounds = ends[offsets - np.arange(len(offsets))]
-        firsts = whole([t.partition(" ")[0] for t in texts])
+        firsts = whole(words.flatten().take(pa.array(offsets[:-1])).to_pylist())
         return [np.concatenate((first, ids[a:b])) for first, a, b in zip(firsts, bounds, bounds[1:])]
 
     def encode(texts: list[str]) -> list[np.ndarray]:
-        plain = [bool(alone) and not LOOSE_SPACE.search(t) for t in texts]
-        cut = iter(by_word([t for t, p in zip(texts, plain) if p]) if any(plain) else [])
+        column = pa.array(texts, pa.large_string())
+        plain = ~pc.match_substring_regex(column, LOOSE_SPACE).to_numpy(zero_copy_only=False) & bool(alone)
+        cut = iter(by_word(column.filter(pa.array(plain))) if plain.any() else [])
         rest = iter(whole([t for t, p in zip(texts, plain) if not p]))
         return [next(cut if p else rest) for p in plain]
 
