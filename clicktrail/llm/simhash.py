@@ -14,7 +14,7 @@ tree of two kinds of level:
   distance of all 64 bits.  As ``|d(x, v) - d(y, v)| <= d(x, y)``, a query
   looks only at the rings within ``max_bits`` of its own.
 
-A shard reports a forest that connects its close fingerprints rather than all
+A shard reports a star for each group of close fingerprints rather than all
 of their pairs, so large groups of near copies stay linear.
 """
 
@@ -104,31 +104,37 @@ def segments_for(fingerprints: int, max_bits: int, shard_size: int) -> int:
 
 
 def link_shard(points: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
-    """Links that connect whatever chains of distinct fingerprints within ``max_bits`` connect."""
+    """Links that connect whatever chains of distinct fingerprints within ``max_bits`` connect.
+
+    Every group is a star around its smallest signed number, so that groups
+    which overlap in several shards are joined in few steps.
+    """
     from_first = np.bitwise_count(points ^ points[0])
     order = np.argsort(from_first, kind="stable")
     points, rings = points[order], from_first[order].astype(np.int64)
     links = []
     while len(points) > 1:
-        queries = [(points[0], rings[0])]
+        queries, group = [(points[0], rings[0])], [points[:1]]
         points, rings = points[1:], rings[1:]
         while queries and len(points):
             query, ring = queries.pop()
             a, b = np.searchsorted(rings, (ring - max_bits, ring + max_bits + 1))
             near = a + np.flatnonzero(np.bitwise_count(points[a:b] ^ query) <= max_bits)
             if len(near):
-                found = list(zip(points[near], rings[near]))
-                links += [(int(query), int(x)) for x, _ in found]
-                queries += found
+                group.append(points[near])
+                queries += zip(points[near], rings[near])
                 points, rings = np.delete(points, near), np.delete(rings, near)
+        if len(group) > 1:
+            members = np.sort(np.concatenate(group).view(np.int64)).tolist()
+            links += [(members[0], x) for x in members[1:]]
     return links
 
 
 def link_fingerprints(distinct: DataFrame, max_bits: int, shard_size: int = 4000) -> DataFrame:
     """Pairs ``a``, ``b`` of the distinct fingerprints ``fp`` that connect all within ``max_bits`` bits.
 
-    Both numbers of a pair are within ``max_bits`` of each other.  Not every
-    close pair is listed, but every one is connected by listed ones.
+    The pairs connect exactly what steps of ``max_bits`` or fewer connect, but
+    need not be such steps themselves.  A pair may come more than once.
     """
     masks = shard_masks(max_bits, segments_for(distinct.count(), max_bits, shard_size))
     keys = F.array(*[F.struct(F.lit(i).alias("choice"), F.col("fp").bitwiseAND(m).alias("value"))
@@ -143,7 +149,7 @@ def link_fingerprints(distinct: DataFrame, max_bits: int, shard_size: int = 4000
                 and np.count_nonzero(np.bitwise_count(shard[:, None] ^ shard) <= max_bits) == len(shard)
             ):
                 return None
-            pairs = np.array(link_shard(shard, max_bits), np.uint64).reshape(-1, 2).view(np.int64)
+            pairs = np.array(link_shard(shard, max_bits), np.int64).reshape(-1, 2)
             return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]}) if len(pairs) else None
 
         held, last = [], None
@@ -163,7 +169,7 @@ def link_fingerprints(distinct: DataFrame, max_bits: int, shard_size: int = 4000
 
     return (
         dealt.repartition("choice", "value").sortWithinPartitions("choice", "value")
-        .mapInPandas(link, "a long, b long").distinct()
+        .mapInPandas(link, "a long, b long")
     )
 
 
