@@ -69,7 +69,7 @@ def mix(
     weights: tuple[float, ...] = (5, 2, 1),
     max_repeats: int = 3,
     block_words: int = 16,
-    shard_words: int = 20_000_000,
+    shard_words: int = 2_000_000,
     seed: int = 17,
 ) -> DataFrame:
     """How many words a mix takes of every document.
