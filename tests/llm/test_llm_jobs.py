@@ -203,6 +203,21 @@ def test_repeated_passages_are_cut_once(spark, odd, none):
     assert substrings.remove_repeats(none).count() == 0
 
 
+def test_short_lines_and_sentences_are_cut_with_their_passage(spark):
+    rng = random.Random(16)
+    passage = "Yes. No. It was late in the evening when they came home again. Why not? So it goes.\nGood night. The end."
+    texts = {i: f"{sentence(rng, 12)}. {passage} {sentence(rng, 12)}.\nAll rights reserved\n{sentence(rng, 3)}" for i in range(3)}
+    texts[3] = "Ha ha ha. " * 5
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r for r in substrings.remove_repeats(df).collect()}
+    assert sorted(got) == [1, 2, 3]
+    for i in (1, 2):
+        first, _, last = texts[i].partition(f" {passage}")
+        assert got[i].text == first + last.replace("All rights reserved", "")
+        assert all(a.end <= b.start for a, b in zip(got[i].removed, got[i].removed[1:]))
+    assert got[3].text == "Ha ha ha. " * 3  # the first run of eight words stays whole
+
+
 def test_benchmark_items_are_found_with_replaced_words(spark, odd, none):
     rng = random.Random(7)
     items = [(i, sentence(rng, rng.choice([12, 40, 90]))) for i in range(30)] + [(30, None), (31, "too short")]
