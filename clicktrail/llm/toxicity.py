@@ -92,17 +92,30 @@ def word_starts(text: str | None, shortest: int = 3, longest: int = 8) -> set[st
     }
 
 
-def count_terms(rows: DataFrame, among: set[str] | None = None) -> DataFrame:
-    """In how many of ``rows`` each term occurs (``term``, ``docs``), optionally only ``among`` some."""
+def count_terms(rows: DataFrame, most: int = 500_000) -> DataFrame:
+    """In how many toxic and clean ``rows`` each term occurs (``term``, ``bad``, ``good``).
+
+    A task holds about ``most`` terms at a time.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter[str] = Counter()
+        seen: tuple[Counter[str], Counter[str]] = (Counter(), Counter())
+
+        def counted() -> pd.DataFrame:
+            terms = list(seen[0] | seen[1])
+            found = pd.DataFrame({"term": terms, "bad": [seen[1][t] for t in terms], "good": [seen[0][t] for t in terms]})
+            return found.astype({"term": str, "bad": "int64", "good": "int64"})
+
         for batch in batches:
-            for text in batch["text"]:
-                seen.update(word_starts(text) if among is None else word_starts(text) & among)
-        yield pd.DataFrame({"term": list(seen), "docs": list(seen.values())}).astype({"term": str, "docs": "int64"})
+            for text, toxic in zip(batch["text"], batch["toxic"]):
+                seen[toxic].update(word_starts(text))
+                if len(seen[0]) + len(seen[1]) > most:
+                    yield counted()
+                    seen = (Counter(), Counter())
+        yield counted()
 
-    return rows.select("text").mapInPandas(count, "term string, docs long").groupBy("term").agg(F.sum("docs").alias("docs"))
+    found = rows.select("text", F.col("toxic").cast("int")).mapInPandas(count, "term string, bad long, good long")
+    return found.groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
 
 
 def choose_terms(docs: dict[str, int], odds: dict[str, float], min_odds: float) -> set[str]:
@@ -140,31 +153,30 @@ def fit_curve(x: np.ndarray, y: np.ndarray, rounds: int = 50) -> tuple[float, fl
 def learn_lexicon(
     labelled: DataFrame,
     per_class: int = 10_000,
-    min_share: float = 0.03,
+    min_docs: int = 4,
     min_odds: float = 20.0,
     max_terms: int = 5_000,
     exceptions: Iterable[str] = (),
 ) -> Lexicon:
     """A lexicon from the columns ``doc_id``, ``text`` and ``toxic`` (0 or 1) of labelled documents.
 
-    It is fitted on a bounded sample of about ``per_class`` documents of each
-    class; rows with a null text or label teach nothing.  A term needs to
-    occur in ``min_share`` of the toxic ones, four at least, and ``min_odds`` times as often
-    there as in the others, and at most ``max_terms`` are weighed.  Half of the
-    sample chooses the terms, the other half sets the curve.  Without toxic
-    rows the lexicon is empty and every text scores low.
+    Half of the documents choose the terms.  A term needs to occur in ``min_docs``
+    toxic ones, however many there are, so that insults of rare languages and
+    topics are learned too, and ``min_odds`` times as often there as in the
+    others; the ``max_terms`` with the highest odds are weighed.  A bounded sample
+    of the other half, about ``per_class`` documents of each class, sets the curve.
+    Rows with a null text or label teach nothing.  Without toxic rows the lexicon
+    is empty and every text scores low.
     """
     rows = labelled.where("text IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "text", "toxic")
-    sample = bounded_sample(rows, "toxic", per_class).withColumn("half", F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2)))
-    sample = sample.persist()
-    sizes = {r["toxic"]: r["count"] for r in sample.where("half = 0").groupBy("toxic").count().collect()}
-    bad, good = (sample.where(f"half = 0 AND toxic = {k}") for k in (1, 0))
-    frequent = count_terms(bad).where(F.col("docs") >= max(4, min_share * sizes.get(1, 0)))
-    toxic = {r["term"]: r["docs"] for r in frequent.orderBy(F.desc("docs"), "term").limit(max_terms).collect()}
-    clean = {r["term"]: r["docs"] for r in count_terms(good, set(toxic)).collect()} if toxic else {}
-    odds = {
-        t: (n + 0.5) / (sizes.get(1, 0) + 1) * (sizes.get(0, 0) + 1) / (clean.get(t, 0) + 0.5) for t, n in toxic.items()
-    }
+    half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2))
+    teaching = rows.where(half == 0)
+    sizes = {r["toxic"]: r["count"] for r in teaching.groupBy("toxic").count().collect()}
+    ratio = (sizes.get(0, 0) + 1) / (sizes.get(1, 0) + 1)
+    found = count_terms(teaching).where(F.col("bad") >= min_docs)
+    found = found.withColumn("odds", (F.col("bad") + 0.5) / (F.col("good") + 0.5) * ratio).where(F.col("odds") >= min_odds)
+    best = found.orderBy(F.desc("odds"), "term").limit(max_terms).collect()
+    toxic, odds = {r["term"]: r["bad"] for r in best}, {r["term"]: r["odds"] for r in best}
     terms = {t: math.log(odds[t]) for t in choose_terms(toxic, odds, min_odds)}
     weigh_terms = Lexicon(terms, tuple(exceptions))
 
@@ -173,8 +185,8 @@ def learn_lexicon(
         weigh = matcher(weigh_terms)
         return pd.Series([weigh(t)[0] for t in text], dtype=float)
 
-    points = sample.where("half = 1").select("toxic", weight("text").alias("weight")).collect()
-    sample.unpersist()
+    sample = bounded_sample(rows.where(half == 1), "toxic", per_class)
+    points = sample.select("toxic", weight("text").alias("weight")).collect()
     slope, offset = 1.0, -2.0
     if len({p["toxic"] for p in points}) == 2:
         slope, offset = fit_curve(np.array([p["weight"] for p in points]), np.array([p["toxic"] for p in points], float))

@@ -186,6 +186,16 @@ def test_toxicity_of_unseen_texts(spark, none):
     assert empty.weights == {} and toxicity.drop_toxic(df, empty).count() == len(known)
 
 
+def test_rare_insults_are_learned_however_many_texts_are_toxic(spark):
+    """Made-up insults, one of them in 16 of 1000 toxic texts."""
+    rng = random.Random(15)
+    bad = {i: "snorfel" if i < 64 else "blorpface" for i in range(0, 4000, 4)}
+    known = [(i, f"{sentence(rng, 10)} {bad.get(i, 'word')}", int(i in bad)) for i in range(4000)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(known, "doc_id long, text string, toxic int"))
+    weigh = toxicity.matcher(lexicon)
+    assert weigh("you snorfel")[1] == weigh("you blorpface")[1] == 1 and weigh("a word")[1] == 0
+
+
 def test_repeated_passages_are_cut_once(spark, odd, none):
     rng = random.Random(6)
     passage = ". ".join(sentence(rng, 15).capitalize() for _ in range(5)) + "."
