@@ -83,14 +83,16 @@ def card(text: str, key: bytes, undo: bool) -> str | None:
     return refill(text, payload + check_digit(payload))
 
 
-def phone(text: str, key: bytes, undo: bool) -> str | None:
-    """North American numbers keep the country code; area codes start with 2 to 9."""
+def phone(text: str, key: bytes, undo: bool) -> str:
+    """North American numbers keep the country code.
+
+    Area codes that start with 2 to 9 are permuted among themselves, and so are
+    those with 0 or 1, which are not given out but written all the same.
+    """
     number = only_digits(text)
-    prefix, own = number[:-10], number[-10:]
-    if own[0] in "01":
-        return None
-    new = permute(int(own) - 2 * 10**9, 8 * 10**9, key, undo) + 2 * 10**9
-    return refill(text, prefix + str(new))
+    prefix, own = number[:-10], int(number[-10:])
+    low, size = (0, 2 * 10**9) if own < 2 * 10**9 else (2 * 10**9, 8 * 10**9)
+    return refill(text, f"{prefix}{permute(own - low, size, key, undo) + low:010}")
 
 
 def social(text: str, key: bytes, undo: bool) -> str | None:

@@ -317,6 +317,14 @@ def test_pseudonyms_keep_format_and_links(spark, none):
     assert pseudonyms.replace_personal_data(none, b"key").count() == 0
 
 
+def test_phone_numbers_with_any_area_code_are_replaced():
+    """Made-up numbers."""
+    for text in ("+1 (017) 555-7713", "(100) 555-0100", "000-000-0000", "+1 999 555 0199"):
+        new, counts = pseudonyms.pseudonymise(text, b"key")
+        assert counts == {"phone": 1} and new != text and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", text)
+        assert pseudonyms.pseudonymise(new, b"key", undo=True)[0] == text
+
+
 @pytest.mark.parametrize("scale", [10, 10**9])
 @pytest.mark.parametrize("block_rows", [50, 4096])
 def test_top_matches_equal_brute_force(spark, scale, block_rows):
