@@ -126,19 +126,35 @@ def mail(text: str, key: bytes, undo: bool) -> str:
 
 
 def calendar(text: str, key: bytes, undo: bool) -> str | None:
-    """Dates from 1900 to 2099, as year-month-day or day.month.year, permuted among those days."""
+    """Dates from 1900 to 2099, permuted among those written in the same way.
+
+    The order is year-month-day or day.month.year; with slashes also
+    month/day/year, where day/month/year is no date.  Parts keep their width.
+    """
     sign = next(c for c in text if c not in digits)
     parts = text.split(sign)
-    year_first = len(parts[0]) == 4
-    try:
-        day = date(*map(int, parts if year_first else reversed(parts))).toordinal()
-    except ValueError:
+    widths = [len(p) for p in parts]
+
+    def read(order: str) -> int | None:
+        found = dict(zip(order, map(int, parts)))
+        try:
+            day = date(found["y"], found["m"], found["d"]).toordinal()
+        except ValueError:
+            return None
+        return day if FIRST_DAY <= day <= LAST_DAY else None
+
+    orders = ["ymd"] if widths[0] == 4 else ["dmy", "mdy"] if sign == "/" else ["dmy"]
+    order = next((o for o in orders if read(o) is not None), None)
+    if order is None:
         return None
-    if not FIRST_DAY <= day <= LAST_DAY:
-        return None
-    new = date.fromordinal(FIRST_DAY + permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, undo))
-    shown = [f"{new.year:04}", f"{new.month:02}", f"{new.day:02}"]
-    return sign.join(shown if year_first else reversed(shown))
+    day = read(order)
+    while True:
+        day = FIRST_DAY + permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, undo)
+        new = date.fromordinal(day)
+        values = {"y": new.year, "m": new.month, "d": new.day}
+        shown = [f"{values[o]:0{width}}" for o, width in zip(order, widths)]
+        if [len(p) for p in shown] == widths and (order != "mdy" or new.day > 12):
+            return sign.join(shown)
 
 
 # Each kind has the shape of its values and the function that checks and permutes one.
@@ -147,7 +163,7 @@ KINDS: dict[str, tuple[str, Callable[[str, bytes, bool], str | None]]] = {
     "card": (r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])", card),
     "phone": (r"(?<![\w.-])(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])", phone),
     "social": (r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])", social),
-    "date": (r"(?<![\w.-])(?:\d{4}([-/])\d{2}\1\d{2}|\d{2}([./])\d{2}\2\d{4})(?![\w-])", calendar),
+    "date": (r"(?<![\w.-])(?:\d{4}([-/])\d{1,2}\1\d{1,2}|\d{1,2}([./])\d{1,2}\2\d{4})(?![\w-])", calendar),
     "address": (r"(?<![\w.-])\d{1,3}(?:\.\d{1,3}){3}(?![\w-]|\.\d)", address),
 }
 PATTERNS = [(kind, re.compile(shape, re.ASCII), swap) for kind, (shape, swap) in KINDS.items()]

@@ -325,6 +325,17 @@ def test_phone_numbers_with_any_area_code_are_replaced():
         assert pseudonyms.pseudonymise(new, b"key", undo=True)[0] == text
 
 
+def test_dates_in_either_order_are_replaced():
+    """Made-up dates."""
+    for text in ("12/25/1999", "3/14/1999", "12/31/2099", "3/4/1999", "25/12/1999", "7.11.1980", "2001/2/28", "03/04/1999"):
+        for key in (b"a", b"b", b"c"):
+            new, counts = pseudonyms.pseudonymise(text, key)
+            assert counts == {"date": 1} and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", text)
+            assert pseudonyms.pseudonymise(new, key, undo=True)[0] == text
+    for text in ("13/13/1999", "2/30/1999", "12.25.1999", "1/2/1899"):
+        assert pseudonyms.pseudonymise(text, b"key") == (text, {})
+
+
 @pytest.mark.parametrize("scale", [10, 10**9])
 @pytest.mark.parametrize("block_rows", [50, 4096])
 def test_top_matches_equal_brute_force(spark, scale, block_rows):
