@@ -185,7 +185,9 @@ def learn_lexicon(
         weigh = matcher(weigh_terms)
         return pd.Series([weigh(t)[0] for t in text], dtype=float)
 
-    sample = bounded_sample(rows.where(half == 1), "toxic", per_class)
+    # Drawn by id, so that only the texts of the sample are joined, where they are read.
+    drawn = bounded_sample(rows.where(half == 1).select("doc_id", "toxic"), "toxic", per_class).select("doc_id").distinct()
+    sample = rows.join(F.broadcast(drawn), "doc_id", "left_semi")
     points = sample.select("toxic", weight("text").alias("weight")).collect()
     slope, offset = 1.0, -2.0
     if len({p["toxic"] for p in points}) == 2:
