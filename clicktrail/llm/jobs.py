@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.llm import (
-    decontamination, langid, mixing, pseudonyms, search, simhash, substrings, tokens, toxicity, warc,
+    decontamination, filter_audit, langid, mixing, pseudonyms, search, simhash, substrings, tokens, toxicity, warc,
 )
 from clicktrail.sources.raw import table_path
 
@@ -112,3 +112,14 @@ def token_files(spark: SparkSession, input_dir: str) -> DataFrame:
 def page_archives(spark: SparkSession, input_dir: str) -> DataFrame:
     """Write all pages to web archives; returns the records read back."""
     return warc.read_archives(warc.write_archives(read(spark, input_dir, "pages")))
+
+
+def filter_interactions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What five filters remove from each language's documents, step by step in all 120 orders.
+
+    They drop texts that are short (A), repetitive (B), in capitals (C), hold
+    markup symbols (D) or repeat an earlier document (E).
+    """
+    checks = filter_audit.text_checks(min_words=200, min_distinct=50, max_capitals=3, symbols="[#$%&*|]")
+    cases = filter_audit.failure_cases(read(spark, input_dir, "documents"), read(spark, input_dir, "labels"), checks, "lang")
+    return filter_audit.order_steps(filter_audit.edge_effects(cases, 5), "ABCDE")
