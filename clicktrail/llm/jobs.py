@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.llm import (
-    decontamination, filter_audit, langid, mixing, pseudonyms, search, simhash, substrings, tokens, toxicity, warc,
+    decontamination, filter_audit, langid, mixing, pseudonyms, resampling, search, simhash, substrings, tokens, toxicity, warc,
 )
 from clicktrail.sources.raw import table_path
 
@@ -123,3 +123,10 @@ def filter_interactions(spark: SparkSession, input_dir: str) -> DataFrame:
     checks = filter_audit.text_checks(min_words=200, min_distinct=50, max_capitals=3, symbols="[#$%&*|]")
     cases = filter_audit.failure_cases(read(spark, input_dir, "documents"), read(spark, input_dir, "labels"), checks, "lang")
     return filter_audit.order_steps(filter_audit.edge_effects(cases, 5), "ABCDE")
+
+
+def resampled_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, those whose words resemble the benchmark's more often."""
+    return resampling.resample(
+        read(spark, input_dir, "documents"), read(spark, input_dir, "benchmark"), percent=10, longest_run=1, seed=2024
+    )
