@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.llm import (
-    decontamination, filter_audit, langid, mixing, pseudonyms, resampling, search, simhash, substrings, tokens, toxicity, warc,
+    decontamination, filter_audit, langid, mixing, packing, pseudonyms, resampling, search, simhash, substrings, tokens, toxicity, warc,
 )
 from clicktrail.sources.raw import table_path
 
@@ -99,9 +99,9 @@ def nearest_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
     return search.top_by_inner_product(known.select("vec_id", steps.alias("vector")), F.col("vec_id") % 20 == 0, k=20)
 
 
-def tokenizer_json() -> str:
-    """The tokenizer file that the jobs encode with, from the folder ``TOKENIZER_DIR`` names."""
-    return Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
+def tokenizer_json(name: str = "byte_bpe_50k") -> str:
+    """The content of a tokenizer file from the folder ``TOKENIZER_DIR`` names."""
+    return Path(os.environ["TOKENIZER_DIR"], f"{name}.json").read_text(encoding="utf-8")
 
 
 def token_files(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -130,3 +130,8 @@ def resampled_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     return resampling.resample(
         read(spark, input_dir, "documents"), read(spark, input_dir, "benchmark"), percent=10, longest_run=1, seed=2024
     )
+
+
+def packed_sequences(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Where each document's token ids go in training sequences of 4096."""
+    return packing.pack_documents(read(spark, input_dir, "documents"), tokenizer_json("word_bpe_49k"), capacity=4096, end_id=2)

@@ -13,111 +13,25 @@ JSON, its size as a little-endian 32-bit number, and ``MAGIC``.
 from __future__ import annotations
 
 import json
-import os
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Iterator, Sequence
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from clicktrail.llm import store
+from clicktrail.llm.batches import portions
+from clicktrail.llm.encoding import encoder
 from clicktrail.session import fresh_dir, stored
 
 MAGIC = b"IDPLANES"
 BLOCK_IDS = 1 << 18
 PLANES = {"byte": 4, "bit": 32}
 END_ID = 0
-# Byte-level tokenizers start a new piece at every space that touches no other white space.
-LOOSE_SPACE = r" (?:[\x09-\x0d\x1c-\x1f\x{85}\pZ]|\z)|[\x09-\x0d\x1c-\x1f\x{85}\pZ] "
-KNOWN_CHARS = 8_000_000
-CHARS_AT_ONCE = 4_000_000
-
-
-@lru_cache(1)
-def encoder(tokenizer_json: str) -> Callable[[list[str]], list[np.ndarray]]:
-    """A function from texts to their ids, without special tokens.
-
-    Strings of special tokens are ordinary text.  Where the tokenizer is a
-    plain byte-level one, texts are cut at spaces and a word seen before is not
-    encoded again; the ids are those of the whole text.  Words of about
-    ``KNOWN_CHARS`` characters are remembered.
-    """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks run in parallel already
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
-    config = json.loads(tokenizer_json)
-    cut = config.get("pre_tokenizer") or {}
-    alone = cut.get("type") == "ByteLevel" and cut.get("use_regex") and not cut.get("add_prefix_space")
-    alone = alone and not config.get("normalizer") and not config.get("truncation") and not config.get("padding")
-    vocabulary = tokenizer.get_vocab()
-    opens_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
-    opens_word[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # stands for a space
-    known: dict[str, bytes] = {}
-    known_chars = 0
-
-    def whole(texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def learn(words: list[str]) -> None:
-        nonlocal known_chars
-        if known_chars > KNOWN_CHARS:
-            known.clear()
-            known_chars = 0
-        new = [w for w in words if w not in known]
-        if new:
-            ids = whole([" " + " ".join(new)])[0]
-            starts = 4 * np.flatnonzero(opens_word[ids])
-            data = ids.tobytes()
-            known.update(zip(new, [data[a:b] for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(data)])]))
-            known_chars += sum(map(len, new))
-
-    def by_word(texts: pa.Array) -> list[np.ndarray]:
-        words = pc.split_pattern(texts, " ")
-        offsets = np.asarray(words.offsets)
-        # The first word of a text has no space before it.
-        later = np.ones(offsets[-1], bool)
-        later[offsets[:-1]] = False
-        coded = words.flatten().filter(pa.array(later)).dictionary_encode()
-        distinct, codes = coded.dictionary.to_pylist(), np.asarray(coded.indices)
-        learn(distinct)
-        found = [known[w] for w in distinct]
-        sizes = np.array([len(f) // 4 for f in found], np.int64)
-        starts = np.cumsum(sizes) - sizes
-        ends = np.concatenate(([0], np.cumsum(sizes[codes])))
-        places = np.arange(ends[-1]) + np.repeat(starts[codes] - ends[:-1], sizes[codes])
-        ids = np.frombuffer(b"".join(found), "<u4")[places]
-        bounds = ends[offsets - np.arange(len(offsets))]
-        firsts = whole(words.flatten().take(pa.array(offsets[:-1])).to_pylist())
-        return [np.concatenate((first, ids[a:b])) for first, a, b in zip(firsts, bounds, bounds[1:])]
-
-    def encode(texts: list[str]) -> list[np.ndarray]:
-        column = pa.array(texts, pa.large_string())
-        plain = ~pc.match_substring_regex(column, LOOSE_SPACE).to_numpy(zero_copy_only=False) & bool(alone)
-        cut = iter(by_word(column.filter(pa.array(plain))) if plain.any() else [])
-        rest = iter(whole([t for t, p in zip(texts, plain) if not p]))
-        return [next(cut if p else rest) for p in plain]
-
-    return encode
-
-
-def portions(texts: list[str], most_chars: int = CHARS_AT_ONCE) -> Iterator[slice]:
-    """Slices of a list of texts that hold about ``most_chars`` characters each, or one text."""
-    start, held = 0, 0
-    for i, text in enumerate(texts):
-        if held and held + len(text) > most_chars:
-            yield slice(start, i)
-            start, held = i, 0
-        held += len(text)
-    if start < len(texts):
-        yield slice(start, len(texts))
 
 
 def to_planes(ids: np.ndarray, kind: str) -> list[bytes]:
@@ -146,10 +60,10 @@ class Writer:
         self.waiting: list[np.ndarray] = []
         self.ids, self.lengths, self.held, self.total = [], [], 0, 0
 
-    def add(self, doc_id: int | None, ids: np.ndarray) -> None:
-        """Append a document."""
-        self.ids.append(doc_id)
-        self.lengths.append(len(ids))
+    def add(self, doc_ids: Sequence[int | None], lengths: Sequence[int], ids: np.ndarray) -> None:
+        """Append documents, whose ids follow each other."""
+        self.ids.extend(doc_ids)
+        self.lengths.extend(lengths)
         self.waiting.append(ids)
         self.held, self.total = self.held + len(ids), self.total + len(ids)
         if self.held >= self.block_ids:
@@ -245,26 +159,28 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, planes: str = "byte"
     folder = fresh_dir(docs.sparkSession, "token_files")
     sent = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, writer, part = None, None, TaskContext.get().partitionId()
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, writer, part = encoder(sent.value).encode, None, TaskContext.get().partitionId()
         for batch in batches:
             if writer is None:
-                encode = encoder(sent.value)
                 path, file = store.create(folder, f"part-{part:06d}", ".ids")
                 writer = Writer(file, planes, block_ids)
-            known, texts = batch["doc_id"].notna(), [t or "" for t in batch["text"]]
-            for some in portions(texts):
-                found = encode(texts[some])
-                for doc_id, there, ids in zip(batch["doc_id"][some], known[some], found):
-                    writer.add(int(doc_id) if there else None, np.append(ids, np.uint32(END_ID)))
+            first = 0
+            for texts in portions(batch.column("text")):
+                ids, ends = encode(texts)
+                doc_ids = batch.column("doc_id").slice(first, len(texts)).to_pylist()
+                writer.add(doc_ids, np.diff(ends, prepend=0) + 1, np.insert(ids, ends, END_ID))
+                first += len(texts)
         if writer is not None:
             writer.close()
-            yield pd.DataFrame({"part": [part], "path": [path], "documents": [len(writer.ids)], "ids": [writer.total]})
+            yield pa.RecordBatch.from_pydict(
+                {"part": [part], "path": [path], "documents": [len(writer.ids)], "ids": [writer.total]}
+            )
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id", F.xxhash64("text"))
+    ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id", F.xxhash64("text"))
     return stored(
         ordered.sortWithinPartitions("doc_id", F.xxhash64("text"))
-        .mapInPandas(write, "part long, path string, documents long, ids long"),
+        .mapInArrow(write, "part long, path string, documents long, ids long"),
         "token_manifest",
     )
 
@@ -277,23 +193,22 @@ def read_token_files(files: DataFrame) -> DataFrame:
     the list of files, one row each, is ordered in one task.
     """
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for path, start in zip(batch["path"], batch["first"]):
-                rows = []
-                with store.read(path) as file:
-                    for doc_id, pieces, length in Reader(file).documents():
-                        check = 0
-                        for piece in pieces:
-                            check = crc32(piece.tobytes(), check)
-                        rows.append((doc_id, start, length, check, path))
-                        start += length
-                yield pd.DataFrame(rows, columns=["doc_id", "start", "n_tokens", "ids_crc32", "path"]).astype(
-                    {"doc_id": "Int64"}
-                )
-
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file_row in (row for batch in batches for row in batch.to_pylist()):
+            start, rows = file_row["first"], []
+            with store.read(file_row["path"]) as file:
+                for doc_id, pieces, length in Reader(file).documents():
+                    check = 0
+                    for piece in pieces:
+                        check = crc32(piece.tobytes(), check)
+                    rows.append({"doc_id": doc_id, "start": start, "n_tokens": length, "ids_crc32": check, "path": file_row["path"]})
+                    start += length
+            yield pa.RecordBatch.from_pylist(rows, held)
+
+    numbers = [pa.field(n, pa.int64()) for n in ("doc_id", "start", "n_tokens", "ids_crc32")]
+    held = pa.schema([*numbers, pa.field("path", pa.string())])
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     placed = files.select("part", "path", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("first"))
-    return placed.repartition(max(1, files.count()), "path").mapInPandas(
+    return placed.repartition(max(1, files.count()), "path").mapInArrow(
         scan, "doc_id long, start long, n_tokens long, ids_crc32 long, path string"
     )

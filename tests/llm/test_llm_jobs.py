@@ -361,29 +361,16 @@ def test_token_planes_and_files_return_the_same_ids():
         file.close, file.size = lambda: None, lambda file=file: len(file.getvalue())
         writer = tokens.Writer(file, kind, block_ids=64)
         for doc_id, ids in docs:
-            writer.add(doc_id, ids)
+            writer.add([doc_id], [len(ids)], ids)
         writer.close()
         for (doc_id, pieces, length), (own, ids) in zip(tokens.Reader(file).documents(), docs, strict=True):
             assert doc_id == own and length == len(ids)
             assert np.array_equal(np.concatenate([np.empty(0, "<u4"), *pieces]), ids)
 
 
-def test_remembered_pieces_give_the_ids_of_whole_texts():
-    model = jobs.tokenizer_json()
-    plain, encode = Tokenizer.from_str(model), tokens.encoder(model)
-    plain.encode_special_tokens = True
-    rng = random.Random(11)
-    signs = [" ", "  ", "\n", "\t", "\x1f", "\u00a0", "'s", "'", "é", "ß", "½", "<|endoftext|>", "中", "12", "don't", "Sun", "!"]
-    texts = ["".join(rng.choice(signs) for _ in range(rng.randrange(20))) for _ in range(2000)]
-    for at in range(0, 2000, 50):
-        for text, ids in zip(texts[at : at + 50], encode(texts[at : at + 50]), strict=True):
-            assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
-
-
 def test_token_files_of_odd_documents(odd, none):
     model = jobs.tokenizer_json()
     plain = Tokenizer.from_str(model)
-    plain.encode_special_tokens = True
     got = tokens.read_token_files(tokens.write_token_files(odd, model, "bit", block_ids=1000)).collect()
     expected = Counter()
     for r in odd_rows():
