@@ -37,3 +37,22 @@ def lookup_nested(
     empty = F.array().cast(nested.schema[alias].dataType)
     joined = left.join(nested, left[local] == nested["_key"], "left").drop("_key")
     return joined.withColumn(alias, F.coalesce(F.col(alias), empty))
+
+
+def join_hot_keys(many: DataFrame, few: DataFrame, key: str, most_rows: int = 1_000_000) -> DataFrame:
+    """Inner join in which no task gets more than about ``most_rows`` of one key's rows of ``many``.
+
+    Rows of a key that has more are dealt to parts by their other columns, and
+    the rows of ``few`` with that key are copied to each part.  The list of
+    such keys has at most one entry for every ``most_rows`` rows.
+    """
+    sizes = many.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > most_rows)
+    hot = F.broadcast(sizes.select("_key", F.ceil(F.col("_rows") / most_rows).cast("int").alias("_parts")))
+    others = [c for c in many.columns if c != key]
+    dealt = many.join(hot, many[key] == hot["_key"], "left").withColumn(
+        "_part", F.pmod(F.xxhash64(*others), F.coalesce("_parts", F.lit(1))).cast("int")
+    )
+    copied = few.join(hot, few[key] == hot["_key"], "left").withColumn(
+        "_part", F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1))
+    )
+    return dealt.drop("_key", "_parts").join(copied.drop("_key", "_parts"), [key, "_part"]).drop("_part")

@@ -41,26 +41,32 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position") -
     )
 
 
-def rows_below(df: DataFrame, value: str, name: str = "below") -> DataFrame:
-    """For every distinct ``value``, how many rows have a lower one; null is the lowest.
+def running_totals(df: DataFrame, order: list[str], amount: str, name: str = "before") -> DataFrame:
+    """Add the sum of ``amount`` over all rows that come before a row by ``order``, nulls first.
 
-    Returns ``value``, ``rows`` (that hold it) and ``name``.  Rows are counted
-    for each value before anything is ordered, so a value that many rows share
-    is one row by then.
+    Works like ``with_positions``: ranges of the order are summed up by
+    themselves, and each starts from the total of all ranges before it.
     """
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("rows"))
-    ranged = stored(
-        counts.repartitionByRange(F.col(value).asc()).withColumn("_part", F.spark_partition_id()), "rows_below"
-    )
+    ranged = stored(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()), "running_totals")
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         ranged.groupBy("_part")
-        .agg(F.sum("rows").alias("_rows"))
-        .select("_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
+        .agg(F.sum(amount).alias("_sum"))
+        .select("_part", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start"))
     )
-    lower = Window.partitionBy("_part").orderBy(F.col(value).asc()).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return (
         ranged.join(F.broadcast(starts), "_part")
-        .withColumn(name, F.col("_start") + F.coalesce(F.sum("rows").over(lower), F.lit(0)))
-        .select(value, "rows", name)
+        .withColumn(name, F.col("_start") + F.coalesce(F.sum(amount).over(inside), F.lit(0)))
+        .drop("_part", "_start")
     )
+
+
+def rows_below(df: DataFrame, value: str, name: str = "below") -> DataFrame:
+    """For every distinct ``value``, how many rows have a lower one; null is the lowest.
+
+    Returns ``value``, ``rows`` (that hold it) and ``name``.  Rows are counted
+    for each value before anything is ordered, so a value that many rows share
+    is one row by then.
+    """
+    return running_totals(df.groupBy(value).agg(F.count(F.lit(1)).alias("rows")), [value], "rows", name)

@@ -18,8 +18,11 @@ from clicktrail.operators.sets import union_all
 from clicktrail.plans import (
     attribution,
     audits,
+    baskets,
+    buyers,
     conversion,
     documents,
+    exposure,
     friends,
     graph,
     messaging,
@@ -211,6 +214,28 @@ def session_summary(spark: SparkSession, root: str) -> DataFrame:
     return products.session_summary(Tables(spark, root).events())
 
 
+def related_products(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.related_products(read_raw(spark, root, "shop_events", ordered=False))
+
+
+def recommend_products(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.recommend_products(Tables(spark, root).events())
+
+
+def buyer_value_scores(spark: SparkSession, root: str) -> DataFrame:
+    return buyers.buyer_value_scores(Tables(spark, root).events())
+
+
+def buyer_retention(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return buyers.buyer_retention(t.raw.first_purchases, t.events())
+
+
+def abandoned_cart_audience(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return buyers.abandoned_cart_audience(t.events(), t.messages())
+
+
 # Documents -------------------------------------------------------------------
 
 
@@ -482,6 +507,15 @@ def campaign_revenue_attribution(spark: SparkSession, root: str) -> DataFrame:
     return attribution.campaign_revenue_attribution(t.typed_events(), messages, t.campaigns())
 
 
+def message_load_effect(spark: SparkSession, root: str) -> DataFrame:
+    return exposure.message_load_effect(Tables(spark, root).messages())
+
+
+def campaign_friend_effect(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return exposure.campaign_friend_effect(t.messages(), t.user_devices(), t.campaigns(), t.user_friends())
+
+
 def quarantine_raw_messages(spark: SparkSession, root: str) -> DataFrame:
     """Split raw messages into clean and quarantined tables; return the quarantined rows."""
     t = Tables(spark, root)
