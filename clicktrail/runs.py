@@ -25,6 +25,7 @@ from clicktrail.plans import (
     exposure,
     friends,
     graph,
+    loading,
     messaging,
     normalize,
     pipelines,
@@ -33,7 +34,7 @@ from clicktrail.plans import (
     reports,
 )
 from clicktrail.session import fresh_dir, shared_dir
-from clicktrail.sources.raw import ORDER, RawInputs, read_raw, read_raw_inputs
+from clicktrail.sources.raw import ORDER, RawInputs, read_raw, read_raw_csv_inputs, read_raw_inputs
 from clicktrail.streaming import jobs as stream_jobs
 
 
@@ -47,11 +48,13 @@ class Tables:
     nothing before that point.
     """
 
-    def __init__(self, spark: SparkSession, root: str, reuse: bool = False, dense: bool = False):
+    def __init__(
+        self, spark: SparkSession, root: str, reuse: bool = False, dense: bool = False, raw: RawInputs | None = None
+    ):
         self.spark = spark
         self.root = root
         self.reuse = reuse
-        self.raw: RawInputs = read_raw_inputs(spark, root, dense)
+        self.raw: RawInputs = raw or read_raw_inputs(spark, root, dense)
         self._kept: dict[str, DataFrame] = {}
 
     def _shared(self, name: str, build) -> DataFrame:
@@ -582,6 +585,36 @@ def normalize_raw_inputs(spark: SparkSession, root: str) -> DataFrame:
     return pipelines.normalize_raw_inputs(Tables(spark, root, reuse=True).all(), fresh_dir(spark, "normalize_raw_inputs"))
 
 
+def normalize_raw_csv_inputs(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Normalise raw header CSV files ``<root>/<table>.csv``, each a file or a folder of files.
+
+    Writes the ten tables below ``output``, replacing what is there; without
+    it, to a new folder.
+    """
+    tables = Tables(spark, root, reuse=True, raw=read_raw_csv_inputs(spark, root)).all()
+    return pipelines.table_fill(pipelines.write_tables(tables, output or fresh_dir(spark, "normalize_raw_csv_inputs")))
+
+
+def load_constrained_tables(
+    spark: SparkSession, root: str, namespace: str | None = None, location: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Load the ten tables into ``namespace``, stored at ``location``, and refuse rows that break a constraint.
+
+    Name both to add to what earlier loads left there; without them the load
+    goes to a new namespace.  Refused rows are in ``<location>/_quarantine``.
+    """
+    t = Tables(spark, root, reuse=True)
+    ordered = {
+        "campaigns": normalize.campaign_rows(t.raw.campaigns),
+        "messages": t.typed_messages(),
+        "bulk_campaign_attributes": normalize.bulk_attribute_rows(t.raw.campaigns),
+        "campaign_subject_attributes": normalize.subject_attribute_rows(t.raw.campaigns),
+    }
+    location = location or fresh_dir(spark, "load_constrained_tables")
+    namespace = namespace or "clicktrail_" + location.rsplit("/", 1)[-1][:12]
+    return loading.load_constrained_tables(t.all() | ordered, namespace, location, f"{location}/_quarantine", strict)
+
+
 def load_relational_tables(spark: SparkSession, root: str) -> DataFrame:
     location = fresh_dir(spark, "load_relational_tables")
     namespace = "clicktrail_" + location.rsplit("/", 1)[-1][:12]

@@ -16,7 +16,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from clicktrail.schemas import RAW_SCHEMAS
 
@@ -36,14 +36,16 @@ def one_slash(path: Column) -> Column:
     return F.regexp_replace(path, "^([^:/]+):/+", "$1:/")
 
 
-def with_file_order(df: DataFrame, name: str = ORDER, dense: bool = False) -> DataFrame:
-    """Add a number that orders the rows of a file-backed DataFrame; 0, 1, 2 ... if ``dense``."""
+def with_file_order(df: DataFrame, name: str = ORDER, dense: bool = False, row: Column | None = None) -> DataFrame:
+    """Add a number that orders the rows of a file-backed DataFrame; 0, 1, 2 ... if ``dense``.
+
+    ``row`` grows with the rows of each file; by default it is Parquet's row index.
+    """
     files = sorted(df.inputFiles())
+    row = F.col("_metadata.row_index") if row is None else row
     if len(files) <= 1:
-        return df.withColumn(name, F.col("_metadata.row_index"))
-    tagged = df.withColumns(
-        {"_src_file": one_slash(F.col("_metadata.file_path")), "_src_row": F.col("_metadata.row_index")}
-    )
+        return df.withColumn(name, row)
+    tagged = df.withColumns({"_src_file": one_slash(F.col("_metadata.file_path")), "_src_row": row})
     listed = [SLASHES.sub(":/", f, count=1) for f in files]
     if dense:
         sizes = {r["_src_file"]: r["count"] for r in tagged.groupBy("_src_file").count().collect()}
@@ -96,3 +98,27 @@ def read_raw_inputs(spark: SparkSession, root: str, dense: bool = False) -> RawI
         shop_events=read_raw(spark, root, "shop_events"),
         friends=read_raw(spark, root, "friends", ordered=False),
     )
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read one raw table from header CSV, a file or a folder of files, adding ``src_ord``.
+
+    Fields are found by the name in the header, which all files share.  Text
+    is kept exactly, line breaks within quotes too, except that an empty field
+    is null, quoted or not.  Lines end in a line feed.  Because of the line
+    breaks one task reads a whole file, so a large table should come in many
+    files; their names give their order.
+    """
+    options = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n", "enforceSchema": True, "mode": "FAILFAST"}
+    names = spark.read.options(**options).csv(path).columns
+    text = spark.read.options(**options).schema(StructType([StructField(n, StringType()) for n in names])).csv(path)
+    # One task reads a file from start to end, so the running number of its rows gives their order.
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    fields = [F.when(F.col(f"`{f.name}`") != "", F.col(f"`{f.name}`")).cast(f.dataType).alias(f.name) for f in schema]
+    return with_file_order(text, row=row).select(*fields, ORDER)
+
+
+def read_raw_csv_inputs(spark: SparkSession, root: str) -> RawInputs:
+    """Read the five raw inputs from ``<root>/<table>.csv``."""
+    names = ["messages", "campaigns", "first_purchases", "shop_events", "friends"]
+    return RawInputs(**{n: read_csv_table(spark, f"{root.rstrip('/')}/{n}.csv", RAW_SCHEMAS[n]) for n in names})
