@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicktrail.llm import ids
+
 WORDS = re.compile(r"\w+")
 # Positions that each mask picks; the positions between are ignored.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 4, 6), (0, 2, 3, 5, 7))
@@ -46,7 +48,7 @@ def seeds(words: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
 class Benchmark:
     """Benchmark items indexed by their masked windows."""
 
-    def __init__(self, items: list[tuple[int, str]], window_words: int, min_share: float):
+    def __init__(self, items: list[tuple[str | None, str]], window_words: int, min_share: float):
         self.ids, self.window_words, self.min_share = [i for i, _ in items], window_words, min_share
         self.words = [word_hashes(t) for _, t in items]
         self.index = []
@@ -61,7 +63,7 @@ class Benchmark:
             table[keys >> (np.uint64(64) - TABLE_BITS)] = True
             self.index.append((mask, keys[order], item, at, table))
 
-    def overlaps(self, text: str | None) -> list[tuple[int, int, int, int]]:
+    def overlaps(self, text: str | None) -> list[tuple[str | None, int, int, int]]:
         """Item id, words that agree, words compared and first word of the text, of every item found."""
         words, pairs = word_hashes(text), set()
         for mask, keys, item, at, table in self.index:
@@ -70,7 +72,7 @@ class Benchmark:
             first, last = np.searchsorted(keys, found[hits]), np.searchsorted(keys, found[hits], "right")
             for hit, a, b in zip(hits[last > first], first[last > first], last[last > first]):
                 pairs.update(zip(item[a:b].tolist(), (hit - at[a:b]).tolist()))
-        best: dict[int, tuple[int, int, int, int]] = {}
+        best: dict[int, tuple[str | None, int, int, int]] = {}
         for i, shift in sorted(pairs):
             own = self.words[i]
             start, end = max(0, -shift), min(len(own), len(words) - shift)
@@ -86,9 +88,9 @@ class Benchmark:
         return list(best.values())
 
 
-def blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int, str]]]:
+def blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[str | None, str]]]:
     """The items of a benchmark in blocks of about ``block_chars`` characters."""
-    items = benchmark.where("text IS NOT NULL").select("item_id", "text")
+    items = ids.as_text(benchmark.where("text IS NOT NULL").select("item_id", "text"), "item_id")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = 1 + chars // block_chars
     for part in range(parts):
@@ -107,7 +109,7 @@ def benchmark_overlaps(
     no mask fits, are never found.
     """
     spark, found = docs.sparkSession, None
-    schema = "doc_id long, item_id long, agreeing long, compared long, first_word long"
+    schema = "doc_id string, item_id string, agreeing long, compared long, first_word long"
     for items in blocks(benchmark, block_chars):
         sent = spark.sparkContext.broadcast(items)
 
@@ -117,7 +119,7 @@ def benchmark_overlaps(
                 rows = [(d, *o) for d, t in zip(batch["doc_id"], batch["text"]) for o in known.overlaps(t)]
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "agreeing", "compared", "first_word"])
 
-        part = docs.select("doc_id", "text").mapInPandas(search, schema)
+        part = ids.as_numbers(ids.as_text(docs.select("doc_id", "text")).mapInPandas(search, schema), "doc_id", "item_id")
         found = part if found is None else found.unionByName(part)
     return found
 

@@ -46,8 +46,7 @@ def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def toxicity_lexicon(docs: DataFrame, labels: DataFrame) -> toxicity.Lexicon:
     """A lexicon learned from the labels of the documents outside the held-out third."""
-    known = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").where(fold_of(3) != 1).select("doc_id", "toxic")
-    return toxicity.learn_lexicon(docs.select("doc_id", "text").join(known, "doc_id"))
+    return toxicity.learn_lexicon(toxicity.labelled_sample(docs, labels.where(fold_of(3) != 1)))
 
 
 def document_toxicity(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicktrail.llm import ids
 from clicktrail.llm.sampling import bounded_sample
 
 UNKNOWN = "und"
@@ -88,9 +89,11 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], min_margi
             found = pd.DataFrame([nearest(t) for t in batch["text"]], columns=["nearest", "margin", "score"])
             yield batch[["doc_id"]].assign(**{c: found[c].to_numpy() for c in found})
 
+    found = ids.as_text(docs.select("doc_id", "text")).mapInPandas(
+        classify, "doc_id string, nearest string, margin double, score double"
+    )
     return (
-        docs.select("doc_id", "text")
-        .mapInPandas(classify, "doc_id long, nearest string, margin double, score double")
+        ids.as_numbers(found)
         .withColumn("lang", F.when(F.col("margin") < min_margin, UNKNOWN).otherwise(F.col("nearest")))
         .select("doc_id", "nearest", "lang", "margin", "score")
     )

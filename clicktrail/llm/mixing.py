@@ -10,7 +10,9 @@ going round again where a source is repeated.
 from __future__ import annotations
 
 import heapq
+import re
 from fractions import Fraction
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +22,7 @@ from pyspark.sql.types import StringType
 from clicktrail.session import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
+WORDS = re.compile(WORD)
 
 
 def apportion(targets: list[int], blocks: int, most: list[int] | None = None) -> list[int]:
@@ -164,12 +167,7 @@ def first_words(text: pd.Series, words: pd.Series) -> pd.Series:
     def cut(text: str | None, n: int) -> str | None:
         if text is None:
             return None
-        spaced = text.translate({c: 32 for c in range(9, 14)})
-        at = 0
-        for _ in range(n):
-            while spaced[at : at + 1] == " ":
-                at += 1
-            at = spaced.find(" ", at) if " " in spaced[at:] else len(text)
-        return text[:at]
+        last = next(islice(WORDS.finditer(text), n - 1, None), None) if n > 0 else None
+        return text[: last.end()] if last else text if n > 0 else ""
 
     return pd.Series([cut(t, n) for t, n in zip(text, words)], dtype=object)

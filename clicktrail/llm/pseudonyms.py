@@ -9,14 +9,17 @@ every document, and the key undoes it.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from datetime import date
 from hashlib import blake2b
+from operator import itemgetter
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from clicktrail.llm import ids
 
 ROUNDS = 10
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
@@ -175,13 +178,16 @@ def pseudonymise(text: str, key: bytes, undo: bool = False) -> tuple[str, dict[s
     spans: list[tuple[int, int, str, str]] = []
     if MAYBE.search(text):
         for kind, shape, swap in PATTERNS:
+            # Values of one kind come in order and apart, so only the nearest of the other kinds can overlap.
+            own, earlier = blake2b(key + kind.encode(), digest_size=32).digest(), len(spans)
             for match in shape.finditer(text):
                 a, b = match.span()
-                if not any(a < y and x < b for x, y, *_ in spans):
-                    new = swap(match.group(), blake2b(key + kind.encode(), digest_size=32).digest(), undo)
+                at = bisect_left(spans, b, hi=earlier, key=itemgetter(0))
+                if not at or spans[at - 1][1] <= a:
+                    new = swap(match.group(), own, undo)
                     if new is not None:
                         spans.append((a, b, new, kind))
-    spans.sort()
+            spans.sort()
     ends, counts, out = [0, *(s[1] for s in spans)], {}, []
     for end, (a, _, new, kind) in zip(ends, spans):
         out += [text[end:a], new]
@@ -202,7 +208,5 @@ def replace_personal_data(docs: DataFrame, key: bytes, undo: bool = False) -> Da
             found = [(d, *pseudonymise(t, key, undo)) for d, t in zip(batch["doc_id"], batch["text"])]
             yield pd.DataFrame([f for f in found if f[2]], columns=["doc_id", "text", "replaced"])
 
-    return (
-        docs.where("text IS NOT NULL").select("doc_id", "text")
-        .mapInPandas(swap, "doc_id long, text string, replaced map<string,int>")
-    )
+    rows = ids.as_text(docs.where("text IS NOT NULL").select("doc_id", "text"))
+    return ids.as_numbers(rows.mapInPandas(swap, "doc_id string, text string, replaced map<string,int>"))

@@ -13,12 +13,12 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicktrail.llm import ids
 from clicktrail.session import stored
 
 SENTENCES = re.compile(r"[^\n]*?(?:[.!?](?=\s)|(?=\n)|\Z)")
@@ -73,12 +73,11 @@ def repeated_units(docs: DataFrame, min_words: int = 8) -> DataFrame:
             rows = [
                 (i, h, *u) for i, h, t in zip(batch["doc_id"], batch["text_hash"], batch["text"]) for u in units(t, min_words)
             ]
-            yield pd.DataFrame(rows, columns=["doc_id", "text_hash", "start", "end", "digest"]).replace({"doc_id": {np.nan: None}})
+            yield pd.DataFrame(rows, columns=["doc_id", "text_hash", "start", "end", "digest"])
 
+    rows = ids.as_text(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text"))
     found = stored(
-        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-        .mapInPandas(cut, "doc_id long, text_hash long, start int, end int, digest binary"),
-        "text_units",
+        ids.as_numbers(rows.mapInPandas(cut, "doc_id string, text_hash long, start int, end int, digest binary")), "text_units"
     )
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash", "start", "end")
     # Stored, and with unique digests: the occurrences of a very common line may be split over tasks.
@@ -124,6 +123,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 8) -> DataFrame:
     hit = docs.select("doc_id", "text").join(
         cuts, F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("hash"))
     )
-    return hit.select("doc_id", "text", "removed").mapInPandas(
-        rest, "doc_id long, text string, removed array<struct<start int, end int, first_id long>>"
+    return ids.as_numbers(
+        ids.as_text(hit.select("doc_id", "text", "removed")).mapInPandas(
+            rest, "doc_id string, text string, removed array<struct<start int, end int, first_id long>>"
+        )
     )

@@ -22,7 +22,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicktrail.llm import ids
 from clicktrail.llm.sampling import bounded_sample
+from clicktrail.session import stored
 
 # Characters that stand for a Latin letter: digits and signs, then Cyrillic and Greek look-alikes.
 LOOKALIKES = {
@@ -93,29 +95,31 @@ def word_starts(text: str | None, shortest: int = 3, longest: int = 8) -> set[st
 
 
 def count_terms(rows: DataFrame, most: int = 500_000) -> DataFrame:
-    """In how many toxic and clean ``rows`` each term occurs (``term``, ``bad``, ``good``).
+    """In how many documents each term occurs: ``term``, and ``good_0``, ``bad_0``, ``good_1``, ``bad_1`` by ``half``.
 
     A task holds about ``most`` terms at a time.
     """
+    names = ["good_0", "bad_0", "good_1", "bad_1"]
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: tuple[Counter[str], Counter[str]] = (Counter(), Counter())
+        seen: list[Counter[str]] = [Counter() for _ in names]
 
         def counted() -> pd.DataFrame:
-            terms = list(seen[0] | seen[1])
-            found = pd.DataFrame({"term": terms, "bad": [seen[1][t] for t in terms], "good": [seen[0][t] for t in terms]})
-            return found.astype({"term": str, "bad": "int64", "good": "int64"})
+            terms = list(set().union(*seen))
+            found = pd.DataFrame({"term": terms} | {n: [s[t] for t in terms] for n, s in zip(names, seen)})
+            return found.astype({"term": str} | dict.fromkeys(names, "int64"))
 
         for batch in batches:
-            for text, toxic in zip(batch["text"], batch["toxic"]):
-                seen[toxic].update(word_starts(text))
-                if len(seen[0]) + len(seen[1]) > most:
+            for text, toxic, half in zip(batch["text"], batch["toxic"], batch["half"]):
+                seen[2 * half + toxic].update(word_starts(text))
+                if sum(map(len, seen)) > most:
                     yield counted()
-                    seen = (Counter(), Counter())
+                    seen = [Counter() for _ in names]
         yield counted()
 
-    found = rows.select("text", F.col("toxic").cast("int")).mapInPandas(count, "term string, bad long, good long")
-    return found.groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+    found = rows.select("text", F.col("toxic").cast("int"), F.col("half").cast("int"))
+    found = found.mapInPandas(count, "term string, " + ", ".join(f"{n} long" for n in names))
+    return found.groupBy("term").agg(*[F.sum(n).alias(n) for n in names])
 
 
 def choose_terms(docs: dict[str, int], odds: dict[str, float], min_odds: float) -> set[str]:
@@ -140,59 +144,73 @@ def choose_terms(docs: dict[str, int], odds: dict[str, float], min_odds: float)
 
 
 def fit_curve(x: np.ndarray, y: np.ndarray, rounds: int = 50) -> tuple[float, float]:
-    """Slope and offset of a lightly regularised logistic curve through weights and labels."""
+    """Slope and offset of a lightly regularised logistic curve through weights and labels.
+
+    Both classes count equally, however many of each were drawn.
+    """
     design, beta = np.column_stack([x, np.ones(len(x))]), np.array([1.0, -2.0])
+    share = np.where(y == 1, len(y) / (2 * y.sum()), len(y) / (2 * (1 - y).sum()))
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(design @ beta, -30, 30)))
-        gradient = design.T @ (p - y) + 0.05 * (beta - [1.0, -2.0])
-        curvature = (design * (p * (1 - p))[:, None]).T @ design + 0.05 * np.eye(2)
+        gradient = design.T @ (share * (p - y)) + 0.05 * (beta - [1.0, -2.0])
+        curvature = (design * (share * p * (1 - p))[:, None]).T @ design + 0.05 * np.eye(2)
         beta = beta - np.clip(np.linalg.solve(curvature, gradient), -2, 2)
     return float(max(beta[0], 0.0)), float(beta[1])
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int = 10_000) -> DataFrame:
+    """Texts to learn from: ``doc_id``, ``text`` and ``toxic`` of about ``per_class`` documents labelled 0 and as many labelled 1.
+
+    The sample is drawn from ``labels`` alone, which are small, and its ids are
+    sent to where the texts are read.  Classes with fewer documents are taken
+    whole.
+    """
+    known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    drawn = bounded_sample(known, "toxic", per_class)
+    texts = docs.where("text IS NOT NULL").select("doc_id", "text")
+    return stored(texts.join(F.broadcast(drawn), "doc_id"), "toxicity_sample")
+
+
 def learn_lexicon(
-    labelled: DataFrame,
-    per_class: int = 10_000,
-    min_docs: int = 4,
-    min_odds: float = 20.0,
-    max_terms: int = 5_000,
-    exceptions: Iterable[str] = (),
+    labelled: DataFrame, min_docs: int = 4, min_odds: float = 20.0, exceptions: Iterable[str] = ()
 ) -> Lexicon:
-    """A lexicon from the columns ``doc_id``, ``text`` and ``toxic`` (0 or 1) of labelled documents.
-
-    Half of the documents choose the terms.  A term needs to occur in ``min_docs``
-    toxic ones, however many there are, so that insults of rare languages and
-    topics are learned too, and ``min_odds`` times as often there as in the
-    others; the ``max_terms`` with the highest odds are weighed.  A bounded sample
-    of the other half, about ``per_class`` documents of each class, sets the curve.
-    Rows with a null text or label teach nothing.  Without toxic rows the lexicon
-    is empty and every text scores low.
+    """A lexicon from the columns ``doc_id``, ``text`` and ``toxic`` (0 or 1) of a sample of labelled documents.
+
+    A term needs to occur in ``min_docs`` toxic documents, however many there
+    are, so that insults of rare languages and topics are learned too, and
+    ``min_odds`` times as often there as in the others.  The curve from weight
+    to score must not see terms on the texts that taught them.  So each half of
+    the documents is also weighed with terms of the other half alone, and these
+    weights set the curve.  Rows with a null text or label teach nothing.
+    Without toxic rows the lexicon is empty and every text scores low.
     """
-    rows = labelled.where("text IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "text", "toxic")
     half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2))
-    teaching = rows.where(half == 0)
-    sizes = {r["toxic"]: r["count"] for r in teaching.groupBy("toxic").count().collect()}
-    ratio = (sizes.get(0, 0) + 1) / (sizes.get(1, 0) + 1)
-    found = count_terms(teaching).where(F.col("bad") >= min_docs)
-    found = found.withColumn("odds", (F.col("bad") + 0.5) / (F.col("good") + 0.5) * ratio).where(F.col("odds") >= min_odds)
-    best = found.orderBy(F.desc("odds"), "term").limit(max_terms).collect()
-    toxic, odds = {r["term"]: r["bad"] for r in best}, {r["term"]: r["odds"] for r in best}
-    terms = {t: math.log(odds[t]) for t in choose_terms(toxic, odds, min_odds)}
-    weigh_terms = Lexicon(terms, tuple(exceptions))
+    rows = labelled.where("text IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "text", "toxic", half.alias("half"))
+    sizes = {(r["half"], r["toxic"]): r["count"] for r in rows.groupBy("half", "toxic").count().collect()}
+    counts = stored(count_terms(rows), "toxic_terms")
+    excused = tuple(exceptions)
+
+    def terms(halves: tuple[int, ...]) -> dict[str, float]:
+        """Terms that these halves of the documents teach, with their weights."""
+        bad, good = (sum(F.col(f"{kind}_{h}") for h in halves) for kind in ("bad", "good"))
+        clean, toxic = (1 + sum(sizes.get((h, c), 0) for h in halves) for c in (0, 1))
+        odds = (bad + 0.5) / (good + 0.5) * (clean / toxic)
+        found = counts.where((2 * bad >= min_docs * len(halves)) & (odds >= min_odds)).select("term", bad.alias("bad"), odds.alias("odds")).collect()
+        docs, strength = {r["term"]: r["bad"] for r in found}, {r["term"]: r["odds"] for r in found}
+        return {t: math.log(strength[t]) for t in choose_terms(docs, strength, min_odds)}
+
+    by_half = [Lexicon(terms((1 - h,)), excused) for h in (0, 1)]
 
     @F.pandas_udf("double")
-    def weight(text: pd.Series) -> pd.Series:
-        weigh = matcher(weigh_terms)
-        return pd.Series([weigh(t)[0] for t in text], dtype=float)
-
-    # Drawn by id, so that only the texts of the sample are joined, where they are read.
-    drawn = bounded_sample(rows.where(half == 1).select("doc_id", "toxic"), "toxic", per_class).select("doc_id").distinct()
-    sample = rows.join(F.broadcast(drawn), "doc_id", "left_semi")
-    points = sample.select("toxic", weight("text").alias("weight")).collect()
+    def weight(text: pd.Series, half: pd.Series) -> pd.Series:
+        weigh = [matcher(lexicon) for lexicon in by_half]
+        return pd.Series([weigh[h](t)[0] for t, h in zip(text, half)], dtype=float)
+
+    points = rows.select("toxic", weight("text", "half").alias("weight")).collect()
     slope, offset = 1.0, -2.0
     if len({p["toxic"] for p in points}) == 2:
         slope, offset = fit_curve(np.array([p["weight"] for p in points]), np.array([p["toxic"] for p in points], float))
-    return Lexicon(terms, tuple(exceptions), slope, offset)
+    return Lexicon(terms((0, 1)), excused, slope, offset)
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -208,7 +226,8 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
             odds = np.clip(lexicon.slope * found[:, 0] + lexicon.offset, -500, 500)
             yield batch[["doc_id"]].assign(score=1 / (1 + np.exp(-odds)), weight=found[:, 0], hits=found[:, 1].astype(int))
 
-    return docs.select("doc_id", "text").mapInPandas(score, "doc_id long, score double, weight double, hits long")
+    rows = ids.as_text(docs.select("doc_id", "text"))
+    return ids.as_numbers(rows.mapInPandas(score, "doc_id string, score double, weight double, hits long"))
 
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = 0.7) -> DataFrame:
