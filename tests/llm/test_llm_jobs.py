@@ -342,14 +342,36 @@ def test_top_matches_equal_brute_force(spark, scale, block_rows):
     rng = random.Random(9)
     vectors = {i: [rng.randrange(-scale, scale) for _ in range(6)] for i in range(300)}
     vectors |= {i: list(vectors[i - 100]) for i in range(300, 330)}  # ties
-    rows = [*vectors.items(), (5, vectors[5]), (400, None), (None, vectors[1]), (420, [1, None, 2, 3, 4, 5]), (440, [1, 2])]
+    rows = [*vectors.items(), (5, vectors[5]), (20, vectors[7]), (20, vectors[20]), (400, None), (None, vectors[1])]
+    rows += [(420, [1, None, 2, 3, 4, 5]), (440, [1, 2])]
     df = spark.createDataFrame(rows, "vec_id long, vector array<long>")
     got = search.top_by_inner_product(df, df["vec_id"] % 20 == 0, k=7, block_rows=block_rows).collect()
-    expected = set()
-    for q in range(0, 330, 20):
-        scores = [(-sum(a * b for a, b in zip(vectors[q], v)), i) for i, v in vectors.items() if i != q]
-        expected |= {(q, n + 1, i, -s) for n, (s, i) in enumerate(sorted(scores)[:7])}
-    assert {tuple(r) for r in got} == expected and len(got) == len(expected)
+    whole, expected = [r for r in rows if r[1] and None not in r[1]], Counter()
+    for own, (q, vector) in enumerate(whole):
+        if q is not None and q % 20 == 0:
+            others = [(i, v) for n, (i, v) in enumerate(whole) if n != own and len(v) == len(vector)]
+            scores = [(-sum(a * b for a, b in zip(vector, v)), i is None, i) for i, v in others]
+            expected.update((q, n + 1, i, -s) for n, (s, _, i) in enumerate(sorted(scores, key=lambda x: (x[:2], x[2] or 0))[:7]))
+    assert Counter(map(tuple, got)) == expected
+
+
+def test_pivots_exclude_most_candidates():
+    """Vectors around a few centres, made up: far fewer than all are evaluated, and none of the best is lost."""
+    rng = np.random.default_rng(3)
+    points = rng.integers(-60, 60, (12, 64))[rng.integers(0, 12, 3000)] + rng.integers(-25, 25, (3000, 64))
+    (inside, out), evaluated = search.standing(points, points[:48]), 0
+    for i in range(0, 3000, 100):
+        bound = inside @ inside[i] + out * out[i] + 1
+        best, seen = search.best_rows(points[i], bound, points, np.arange(3000), 20)
+        scores = points @ points[i]
+        assert [s for s, _ in best] == sorted(scores.tolist(), reverse=True)[:20]
+        evaluated += seen
+    assert evaluated < 0.3 * 30 * 3000
+
+
+def test_search_of_no_vectors(spark):
+    none = spark.createDataFrame([], "vec_id long, vector array<long>")
+    assert search.top_by_inner_product(none, none["vec_id"] % 20 == 0).count() == 0
 
 
 def test_token_planes_and_files_return_the_same_ids():
