@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 from clicktrail.operators.dedup import keep_first
 
 
+def absent_rows(target: DataFrame, incoming: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The first incoming row, by ``order``, of each key that ``target`` lacks."""
+    first = keep_first(incoming, list(keys), list(order)).select(*incoming.columns)
+    return first.join(target.select(*keys), list(keys), "left_anti")
+
+
 def merge_insert_absent(
     target: DataFrame | None, incoming: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
@@ -22,11 +28,9 @@ def merge_insert_absent(
     ``order`` ranks incoming rows of one key (smallest first) and is kept in
     the output.  Merging the same input twice changes nothing.
     """
-    first = keep_first(incoming, list(keys), list(order)).select(*incoming.columns)
     if target is None:
-        return first
-    fresh = first.join(target.select(*keys), list(keys), "left_anti")
-    return target.unionByName(fresh)
+        return keep_first(incoming, list(keys), list(order)).select(*incoming.columns)
+    return target.unionByName(absent_rows(target, incoming, keys, order))
 
 
 def update_matched(target: DataFrame, updates: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:

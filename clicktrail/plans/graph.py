@@ -105,10 +105,14 @@ def belongs_to_edges(products: DataFrame, product_nodes_df: DataFrame, categorie
     return resolve_endpoints(edges, product_nodes_df, "product_id", categories, "category_id")
 
 
-def sent_message_edges(messages: DataFrame, campaigns: DataFrame, messages_nodes: DataFrame) -> DataFrame:
-    """SENT_MESSAGE from a campaign node to each message sent under its exact key."""
-    edges = messages.select(F.col("campaign_type_id").alias("src"), F.col("message_id").alias("dst")).distinct()
-    return resolve_endpoints(edges, campaigns, "campaign_type_id", messages_nodes, "message_id")
+def sent_message_edges(messages: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """SENT_MESSAGE from a campaign node to each message sent under its exact key.
+
+    Every message with an id has a node, so only the campaign is looked up.
+    """
+    sent = messages.where(F.col("message_id").isNotNull())
+    edges = sent.select(F.col("campaign_type_id").alias("src"), F.col("message_id").alias("dst"))
+    return edges.join(campaigns.select(F.col("campaign_type_id").alias("src")), "src", "left_semi").distinct()
 
 
 def has_device_edges(devices: DataFrame, users: DataFrame) -> DataFrame:
@@ -117,31 +121,34 @@ def has_device_edges(devices: DataFrame, users: DataFrame) -> DataFrame:
     return resolve_endpoints(edges, users, "user_id", devices, "client_id")
 
 
-def device_received_edges(messages: DataFrame, devices: DataFrame, messages_nodes: DataFrame) -> DataFrame:
-    """RECEIVED from a device node to each message sent to it."""
-    edges = messages.select(F.col("client_id").alias("src"), F.col("message_id").alias("dst")).distinct()
-    return resolve_endpoints(edges, devices, "client_id", messages_nodes, "message_id")
+def device_received_edges(messages: DataFrame, devices: DataFrame) -> DataFrame:
+    """RECEIVED from a device node to each message with an id sent to it."""
+    received = messages.where(F.col("message_id").isNotNull())
+    edges = received.select(F.col("client_id").alias("src"), F.col("message_id").alias("dst"))
+    return edges.join(devices.select(F.col("client_id").alias("src")), "src", "left_semi").distinct()
 
 
-def user_received_edges(messages: DataFrame, devices: DataFrame, users: DataFrame, messages_nodes: DataFrame) -> DataFrame:
-    """RECEIVED from a user to each message, derived through the receiving device.
+def user_received_edges(messages: DataFrame, devices: DataFrame, users: DataFrame) -> DataFrame:
+    """RECEIVED from a user to each message with an id, derived through the receiving device.
 
-    The shortcut edge is the messages joined to device nodes on
-    ``client_id``; a user reached on two devices by one message id gets one
-    edge.
+    A user reached on two devices by one message id gets one edge.  Devices
+    of unknown users are dropped before the messages are joined, as there are
+    far fewer devices than messages.
     """
-    through_device = (
-        messages.select("client_id", "message_id")
-        .join(devices.select("client_id", "user_id"), "client_id")
-        .select(F.col("user_id").alias("src"), F.col("message_id").alias("dst"))
-        .distinct()
-    )
-    return resolve_endpoints(through_device, users, "user_id", messages_nodes, "message_id")
+    owned = devices.select("client_id", "user_id").join(users.select("user_id"), "user_id", "left_semi")
+    received = messages.select("client_id", "message_id").where(F.col("message_id").isNotNull())
+    return received.join(owned, "client_id").select(F.col("user_id").alias("src"), F.col("message_id").alias("dst")).distinct()
 
 
-def performed_event_edges(events: DataFrame, users: DataFrame, products_nodes: DataFrame) -> DataFrame:
-    """PERFORMED_EVENT from a user to a product, one per event row (parallel edges stay)."""
-    edges = events.select(
+def performed_event_edges(events: DataFrame, users: DataFrame) -> DataFrame:
+    """PERFORMED_EVENT from a user to a product, one per event row (parallel edges stay).
+
+    Every product id of the events has a node, so only the user is looked up
+    and no task gathers the events of a popular product.  Pass ``users`` as
+    read from a stored table: then adaptive execution can also split the
+    events of one very busy user.
+    """
+    edges = events.where(F.col("product_id").isNotNull()).select(
         F.col("user_id").alias("src"),
         F.col("product_id").alias("dst"),
         "event_time",
@@ -149,4 +156,4 @@ def performed_event_edges(events: DataFrame, users: DataFrame, products_nodes: D
         "user_session",
         F.col("price").cast("double").alias("price"),
     )
-    return resolve_endpoints(edges, users, "user_id", products_nodes, "product_id")
+    return edges.join(users.select(F.col("user_id").alias("src")), "src", "left_semi")

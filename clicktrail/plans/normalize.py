@@ -7,6 +7,8 @@ whose rule depends on file order read the ``src_ord`` column of their input.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -163,8 +165,11 @@ def build_campaigns(campaigns: DataFrame) -> DataFrame:
     return campaign_rows(campaigns).drop(ORDER)
 
 
-def build_messages(messages: DataFrame, keep_order: bool = False) -> DataFrame:
-    """Typed messages: eleven parsed times and the campaign key, every row kept."""
+def build_messages(messages: DataFrame, keep_order: bool = False, extra: Sequence[str] = ()) -> DataFrame:
+    """Typed messages: eleven parsed times and the campaign key, every row kept.
+
+    ``extra`` names raw columns to pass on as they are.
+    """
     cols = [
         F.col("message_id"),
         F.col("client_id"),
@@ -173,7 +178,7 @@ def build_messages(messages: DataFrame, keep_order: bool = False) -> DataFrame:
     ]
     if keep_order:
         cols.append(F.col(ORDER))
-    return messages.select(*cols)
+    return messages.select(*cols, *extra)
 
 
 def bulk_attribute_rows(campaigns: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicktrail.plans import normalize
+
 CATEGORICAL = ["campaign_type", "channel", "platform", "stream"]
 NUMERIC = [
     "opened",
@@ -41,21 +43,17 @@ def _hours(later: str, earlier: str) -> F.Column:
     return F.coalesce(seconds.cast("double") / 3600.0, F.lit(-1.0))
 
 
-def message_features(messages: DataFrame, raw_messages: DataFrame, campaigns: DataFrame) -> DataFrame:
+def message_features(raw_messages: DataFrame, campaigns: DataFrame) -> DataFrame:
     """One example per message row: label, engagement features and send context.
 
-    ``messages`` is the typed table with ``src_ord``; ``raw_messages`` gives
-    platform and stream for the same positions; ``campaigns`` gives the
-    channel (the first listed channel of a key, via a per-key minimum).
+    ``raw_messages`` carries ``src_ord``; ``campaigns`` gives the channel (the
+    first listed channel of a key, via a per-key minimum).
     """
-    context = raw_messages.select(
-        "src_ord", F.coalesce("platform", F.lit("none")).alias("platform"),
-        F.coalesce("stream", F.lit("none")).alias("stream"), F.col("message_type"),
-    )
+    messages = normalize.build_messages(raw_messages, keep_order=True, extra=["platform", "stream", "message_type"])
     channel = campaigns.groupBy("campaign_type_id").agg(
         F.min("campaign_type").alias("campaign_type"), F.min("channel").alias("channel")
     )
-    base = messages.join(context, "src_ord").join(channel, "campaign_type_id", "left")
+    base = messages.join(channel, "campaign_type_id", "left")
     return base.select(
         "message_id",
         "campaign_type_id",
@@ -63,8 +61,8 @@ def message_features(messages: DataFrame, raw_messages: DataFrame, campaigns: Da
         F.col("purchased_at").isNotNull().cast("double").alias("label"),
         F.coalesce("campaign_type", F.lower(F.trim("message_type"))).alias("campaign_type"),
         F.coalesce("channel", F.lit("unknown")).alias("channel"),
-        "platform",
-        "stream",
+        F.coalesce("platform", F.lit("none")).alias("platform"),
+        F.coalesce("stream", F.lit("none")).alias("stream"),
         F.col("opened_first_time_at").isNotNull().cast("double").alias("opened"),
         F.col("clicked_first_time_at").isNotNull().cast("double").alias("clicked"),
         F.col("unsubscribed_at").isNotNull().cast("double").alias("unsubscribed"),

@@ -33,7 +33,7 @@ from clicktrail.plans import (
     propensity,
     reports,
 )
-from clicktrail.session import fresh_dir, shared_dir
+from clicktrail.session import fresh_dir, stored
 from clicktrail.sources.raw import ORDER, RawInputs, read_raw, read_raw_csv_inputs, read_raw_inputs
 from clicktrail.streaming import jobs as stream_jobs
 
@@ -43,7 +43,7 @@ class Tables:
 
     With ``reuse`` the tables that several outputs of one job read (typed
     messages and events with their file positions, and the devices) are
-    materialised once with a reliable checkpoint in the shared folder, so a
+    written once as Parquet to the shared folder, so a
     multi-output job parses the raw text once and lost executors recompute
     nothing before that point.
     """
@@ -61,8 +61,7 @@ class Tables:
         if not self.reuse:
             return build()
         if name not in self._kept:
-            shared_dir(self.spark)
-            self._kept[name] = build().checkpoint()
+            self._kept[name] = stored(build(), name)
         return self._kept[name]
 
     def typed_messages(self) -> DataFrame:
@@ -358,13 +357,11 @@ class Graph:
         return {
             "friend_edges": lambda n: graph.friend_edges(t.user_friends(), n["user_nodes"]),
             "belongs_to_edges": lambda n: graph.belongs_to_edges(t.products(), n["product_nodes"], n["category_nodes"]),
-            "sent_message_edges": lambda n: graph.sent_message_edges(t.messages(), n["campaign_nodes"], n["message_nodes"]),
+            "sent_message_edges": lambda n: graph.sent_message_edges(t.messages(), n["campaign_nodes"]),
             "has_device_edges": lambda n: graph.has_device_edges(n["device_nodes"], n["user_nodes"]),
-            "device_received_edges": lambda n: graph.device_received_edges(t.messages(), n["device_nodes"], n["message_nodes"]),
-            "user_received_edges": lambda n: graph.user_received_edges(
-                t.messages(), n["device_nodes"], n["user_nodes"], n["message_nodes"]
-            ),
-            "performed_event_edges": lambda n: graph.performed_event_edges(t.events(), n["user_nodes"], n["product_nodes"]),
+            "device_received_edges": lambda n: graph.device_received_edges(t.messages(), n["device_nodes"]),
+            "user_received_edges": lambda n: graph.user_received_edges(t.messages(), n["device_nodes"], n["user_nodes"]),
+            "performed_event_edges": lambda n: graph.performed_event_edges(t.events(), n["user_nodes"]),
         }
 
     def edges(self) -> dict[str, DataFrame]:
@@ -426,7 +423,12 @@ sent_message_edges = _edge("sent_message_edges")
 has_device_edges = _edge("has_device_edges")
 device_received_edges = _edge("device_received_edges")
 user_received_edges = _edge("user_received_edges")
-performed_event_edges = _edge("performed_event_edges")
+
+
+def performed_event_edges(spark: SparkSession, root: str) -> DataFrame:
+    """The performed_event_edges table, with the users stored first so that a busy user's events can be split."""
+    t = Tables(spark, root)
+    return graph.performed_event_edges(t.events(), stored(graph.user_nodes(t.users()), "user_nodes"))
 
 
 def campaign_conversion_graph(spark: SparkSession, root: str) -> DataFrame:
@@ -520,15 +522,13 @@ def campaign_friend_effect(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_raw_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Split raw messages into clean and quarantined tables; return the quarantined rows."""
+    """Split raw messages into the tables ``outcome=clean`` and ``outcome=quarantine``; return the latter's rows."""
     t = Tables(spark, root)
     checked = messaging.quarantine_reasons(t.raw.messages.drop(ORDER), t.campaigns())
     out = fresh_dir(spark, "quarantine_raw_messages")
-    clean = checked.where(F.col("reason").isNull()).drop("reason")
-    refused = checked.where(F.col("reason").isNotNull())
-    clean.write.mode("overwrite").parquet(f"{out}/clean")
-    refused.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine")
+    split = checked.withColumn("outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
+    split.write.partitionBy("outcome").parquet(out)
+    return spark.read.schema(split.schema).parquet(out).where("outcome = 'quarantine'").drop("outcome")
 
 
 # Friends ---------------------------------------------------------------------
@@ -698,7 +698,6 @@ def event_counts_by_hour(spark: SparkSession, root: str) -> DataFrame:
 def purchase_propensity_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit the purchase-propensity model and return every message with its score."""
     t = Tables(spark, root)
-    typed = normalize.build_messages(t.raw.messages, keep_order=True)
-    examples = propensity.message_features(typed, t.raw.messages, t.campaigns())
+    examples = propensity.message_features(t.raw.messages, t.campaigns())
     _, scored = propensity.fit_and_score(examples)
     return scored.drop(ORDER)

@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clicktrail.functions import device_id_of, parse_time, user_id_of
-from clicktrail.operators.merge import merge_insert_absent
+from clicktrail.operators.merge import absent_rows
 from clicktrail.plans import conversion, normalize
 from clicktrail.plans.products import COUNTED_TYPES, top_products_from_counts
-from clicktrail.schemas import MESSAGE_TIMES, RAW_FIRST_PURCHASES, RAW_MESSAGES, RAW_SHOP_EVENTS
+from clicktrail.schemas import MESSAGE_TIMES, RAW_FIRST_PURCHASES, RAW_MESSAGES, RAW_SHOP_EVENTS, USER_DEVICES
 from clicktrail.sources.raw import ORDER
-from clicktrail.streaming import store
+from clicktrail.streaming.store import ChangeLog, every_row, latest_row
 
 
 def read_stream(
@@ -79,11 +79,10 @@ def upsert_user_devices(
     """Keep the devices table current as messages and first purchases arrive.
 
     The two streams are unioned into one stream of observations.  Each batch
-    merges its distinct device candidates and first-purchase dates into the
-    stored state (keeping each one's earliest position), recomputes the
-    winning device row only for the clients the batch touched, and upserts
-    those rows into the stored devices table.  The result equals a batch
-    build over all input however it was split into batches.
+    adds its distinct device candidates and first-purchase dates, with their
+    earliest position, to the stored state, picks the device row anew for the
+    clients it names and stores those rows.  The result equals a batch build
+    over all input however it was split into batches.
     """
     candidate_cols = ["client_id", "platform", "email_provider", "stream"]
     messages = read_stream(spark, folder, messages_pattern, RAW_MESSAGES, max_files).select(
@@ -97,50 +96,43 @@ def upsert_user_devices(
         ORDER,
     )
 
+    def earliest_candidates(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*candidate_cols).agg(F.min(ORDER).alias(ORDER))
+
+    def earliest_dates(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("client_id", "first_purchase_date").agg(F.min(ORDER).alias(ORDER))
+
+    log = ChangeLog(
+        spark,
+        state,
+        {
+            "candidates": (messages.select(*candidate_cols, ORDER).schema, earliest_candidates),
+            "dates": (purchases.select("client_id", "first_purchase_date", ORDER).schema, earliest_dates),
+            "devices": (USER_DEVICES, latest_row("client_id")),
+        },
+    )
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        prev = store.latest_before(spark, state, batch_id)
-        new_candidates = (
-            batch.where(F.col("kind") == "m").groupBy(*candidate_cols).agg(F.min(ORDER).alias("message_ord"))
-        )
-        new_dates = (
-            batch.where(F.col("kind") == "f")
-            .groupBy("client_id", "first_purchase_date")
-            .agg(F.min(ORDER).alias("purchase_ord"))
-        )
-        if prev is None:
-            candidates, dates, devices = new_candidates, new_dates, None
-        else:
-            candidates = (
-                store.read_version(spark, state, "candidates", prev)
-                .unionByName(new_candidates)
-                .groupBy(*candidate_cols)
-                .agg(F.min("message_ord").alias("message_ord"))
-            )
-            dates = (
-                store.read_version(spark, state, "dates", prev)
-                .unionByName(new_dates)
-                .groupBy("client_id", "first_purchase_date")
-                .agg(F.min("purchase_ord").alias("purchase_ord"))
-            )
-            devices = store.read_version(spark, state, "devices", prev)
-        touched = batch.select("client_id").distinct()
-        fresh = normalize.pick_devices(
-            candidates.join(touched, "client_id", "left_semi").withColumns(
-                {"user_id": user_id_of("client_id"), "device_id": device_id_of("client_id")}
-            ),
-            dates.join(touched, "client_id", "left_semi"),
-        )
-        store.write_version(
-            spark,
-            state,
-            batch_id,
-            {"candidates": candidates, "dates": dates, "devices": store.upsert(devices, fresh, ["client_id"])},
+        candidates = earliest_candidates(batch.where("kind = 'm'"))
+        dates = earliest_dates(batch.where("kind = 'f'"))
+        named = batch.select(F.col("client_id").alias("named")).distinct()
+
+        def of_named_clients(table: str, new: DataFrame) -> DataFrame:
+            stored = log.changes(table, batch_id).drop("_batch")
+            return stored.join(named, F.col("client_id").eqNullSafe(F.col("named")), "left_semi").unionByName(new)
+
+        devices = normalize.pick_devices(
+            earliest_candidates(of_named_clients("candidates", candidates))
+            .withColumnRenamed(ORDER, "message_ord")
+            .withColumns({"user_id": user_id_of("client_id"), "device_id": device_id_of("client_id")}),
+            earliest_dates(of_named_clients("dates", dates)).withColumnRenamed(ORDER, "purchase_ord"),
         )
+        log.write(batch_id, {"candidates": candidates, "dates": dates, "devices": devices})
         batch.unpersist()
 
     run_available(messages.unionByName(purchases).writeStream.foreachBatch(merge), checkpoint)
-    return store.read_latest(spark, state, "devices")
+    return log.read("devices")
 
 
 def merge_message_nodes(
@@ -149,30 +141,34 @@ def merge_message_nodes(
     """Merge batches of messages into stored message nodes, inserting only absent ids.
 
     A stored id keeps its values; a new id enters with its first row in file
-    order.  Each merge writes a new version and never overwrites the one it
-    read, and merging the same batch again changes nothing.
+    order.  A batch reads only the stored ids and writes only the new nodes,
+    and merging the same batch again changes nothing.
     """
     typed = normalize.build_messages(read_stream(spark, folder, pattern, RAW_MESSAGES, max_files), keep_order=True)
     rows = typed.select("message_id", *MESSAGE_TIMES, ORDER).where(F.col("message_id").isNotNull())
+    log = ChangeLog(spark, state, {"nodes": (rows.drop(ORDER).schema, every_row)})
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        prev = store.latest_before(spark, state, batch_id)
-        old = None if prev is None else store.read_version(spark, state, "nodes", prev)
-        store.write_version(spark, state, batch_id, {"nodes": merge_insert_absent(old, batch, ["message_id"], [ORDER])})
+        new = absent_rows(log.changes("nodes", batch_id), batch, ["message_id"], [ORDER])
+        log.write(batch_id, {"nodes": new.drop(ORDER)})
 
     run_available(rows.writeStream.foreachBatch(merge), checkpoint)
-    return store.read_latest(spark, state, "nodes").drop(ORDER)
+    return log.read("nodes")
 
 
-def _upsert_updates(spark: SparkSession, state: str, table: str, keys: list[str]):
-    """A ``foreachBatch`` function that upserts an update-mode aggregate into a versioned table."""
+def keep_current(spark: SparkSession, groups: DataFrame, keys: list[str], state: str, checkpoint: str) -> DataFrame:
+    """Run the streaming aggregate ``groups`` on all that is available and return its current rows.
+
+    Spark's state store holds the groups between batches.  Each batch gives
+    the groups it changed, and these are added to the log below ``state``.
+    """
+    log = ChangeLog(spark, state, {"groups": (groups.schema, latest_row(*keys))})
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        prev = store.latest_before(spark, state, batch_id)
-        old = None if prev is None else store.read_version(spark, state, table, prev)
-        store.write_version(spark, state, batch_id, {table: store.upsert(old, batch, keys)})
+        log.write(batch_id, {"groups": batch})
 
-    return merge
+    run_available(groups.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+    return log.read("groups")
 
 
 def campaign_conversion(
@@ -190,8 +186,8 @@ def campaign_conversion(
     The stream is joined to the static devices table and aggregated to one
     row per (campaign key, user) with a "purchased" flag; Spark's state
     store keeps those rows across batches, and every batch's changed rows
-    are upserted into a stored table.  The per-campaign counts are computed
-    from that table, exactly as the batch job does.  No watermark is set, so
+    are added to a log.  The per-campaign counts are computed
+    from its current rows, exactly as the batch job does.  No watermark is set, so
     late rows always count.
     """
     typed = normalize.build_messages(read_stream(spark, folder, pattern, RAW_MESSAGES, max_files))
@@ -201,9 +197,7 @@ def campaign_conversion(
         .groupBy("campaign_type_id", "user_id")
         .agg(F.max("p").alias("purchased"))
     )
-    merge = _upsert_updates(spark, state, "reached", ["campaign_type_id", "user_id"])
-    run_available(reached.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
-    people = store.read_latest(spark, state, "reached")
+    people = keep_current(spark, reached, ["campaign_type_id", "user_id"], state, checkpoint)
     return conversion.summarise(people, campaigns, "user_id", "half_up", None).select(*conversion.RESULT_COLUMNS)
 
 
@@ -222,8 +216,8 @@ def top_products(
     """Each client's top ``k`` products kept current while shop events stream in.
 
     Per-(user, product) counts of views and purchases live in Spark's state
-    store; each batch's changed counts are upserted into a stored table, and
-    the ranking runs over that table as in the batch job.
+    store; each batch's changed counts are added to a log, and the ranking runs
+    over its current rows as in the batch job.
     """
     events = read_stream(spark, folder, pattern, RAW_SHOP_EVENTS, max_files)
     counts = (
@@ -231,10 +225,8 @@ def top_products(
         .groupBy("user_id", "product_id")
         .agg(F.count(F.lit(1)).alias("event_count"))
     )
-    merge = _upsert_updates(spark, state, "counts", ["user_id", "product_id"])
-    run_available(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
-    stored = store.read_latest(spark, state, "counts")
-    return top_products_from_counts(stored, devices, products, categories, k)
+    current = keep_current(spark, counts, ["user_id", "product_id"], state, checkpoint)
+    return top_products_from_counts(current, devices, products, categories, k)
 
 
 def event_counts_by_hour(
@@ -243,9 +235,9 @@ def event_counts_by_hour(
     """Hourly counts of shop events and distinct users per event type, over the event stream.
 
     Rows are grouped by one-hour tumbling window, type and user in Spark's
-    state store; changed groups are upserted into a stored table, and the
-    final counts sum events and count users per (window, type).  Rows whose
-    time does not parse are dropped; late rows always count.
+    state store; changed groups are added to a log, and the final counts sum
+    events and count users per (window, type).  Rows whose time does not parse
+    are dropped; late rows always count.
     """
     events = read_stream(spark, folder, pattern, RAW_SHOP_EVENTS, max_files)
     timed = events.select(parse_time("event_time").alias("t"), "event_type", "user_id").where(F.col("t").isNotNull())
@@ -253,9 +245,7 @@ def event_counts_by_hour(
         timed.groupBy(F.window("t", "1 hour").start.alias("window_start"), "event_type", "user_id")
         .agg(F.count(F.lit(1)).alias("events"))
     )
-    merge = _upsert_updates(spark, state, "per_user", ["window_start", "event_type", "user_id"])
-    run_available(per_user.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
-    stored = store.read_latest(spark, state, "per_user")
-    return stored.groupBy("window_start", "event_type").agg(
+    current = keep_current(spark, per_user, ["window_start", "event_type", "user_id"], state, checkpoint)
+    return current.groupBy("window_start", "event_type").agg(
         F.sum("events").cast("bigint").alias("events"), F.count("user_id").alias("users")
     )

@@ -236,8 +236,8 @@ def test_campaign_with_only_unknown_clients(spark):
         normalize.campaign_rows(camps), normalize.bulk_attribute_rows(camps), normalize.subject_attribute_rows(camps)
     )
     message_nodes = graph.message_nodes(typed)
-    sent = graph.sent_message_edges(typed, nodes, message_nodes)
-    received = graph.user_received_edges(typed, graph.device_nodes(devices), users, message_nodes)
+    sent = graph.sent_message_edges(typed, nodes)
+    received = graph.user_received_edges(typed, graph.device_nodes(devices), users)
     on_graph = conversion.campaign_conversion_graph(nodes, message_nodes, sent, received).collect()
     assert [(r["users_received"], r["users_purchased"], r["purchase_percentage"]) for r in on_graph] == [(0, 0, Decimal("0.00"))]
 
@@ -273,8 +273,7 @@ def test_repeated_event_gives_parallel_edges(spark):
            "price": "2.5", "user_id": 100000001, "user_session": "s"}
     events_raw = raw(spark, RAW_SHOP_EVENTS, [row, row])
     users = spark.createDataFrame([(100000001,)], "user_id bigint")
-    nodes = graph.product_nodes(normalize.build_products(events_raw))
-    assert graph.performed_event_edges(normalize.build_events(events_raw), users, nodes).count() == 2
+    assert graph.performed_event_edges(normalize.build_events(events_raw), users).count() == 2
 
 
 @pytest.mark.parametrize(
@@ -331,8 +330,8 @@ def test_conversion_variants_agree_on_clean_data(spark):
     )
     message_nodes = graph.message_nodes(typed)
     users = graph.user_nodes(normalize.build_users(msgs, fps))
-    sent = graph.sent_message_edges(typed, nodes, message_nodes)
-    received = graph.user_received_edges(typed, graph.device_nodes(devices), users, message_nodes)
+    sent = graph.sent_message_edges(typed, nodes)
+    received = graph.user_received_edges(typed, graph.device_nodes(devices), users)
     on_graph = sorted(tuple(r) for r in conversion.campaign_conversion_graph(nodes, message_nodes, sent, received).collect())
     assert len(on_tables) == 2 and on_tables == on_graph
     # One device per user: counting clients gives the same numbers (rounding aside).
