@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.operators.components import connected_components
-from clicktrail.operators.sets import symmetrize_pairs
+from clicktrail.operators.sets import symmetrize_pairs, union_all
+from clicktrail.operators.topk import top_k_rows
 from clicktrail.session import stored
 
 
@@ -136,3 +137,31 @@ def user_friend_counts(users: DataFrame, user_friends: DataFrame) -> DataFrame:
         F.coalesce("friend_count", F.lit(0)).cast("bigint").alias("friend_count"),
         F.coalesce("known_friend_count", F.lit(0)).cast("bigint").alias("known_friend_count"),
     )
+
+
+def products_friends_bought(friend_edges: DataFrame, event_edges: DataFrame, k: int = 10) -> DataFrame:
+    """For each user, the ``k`` products that most of their friends bought and they did not.
+
+    Ties go to the product with more buyers in the whole graph, then to the
+    smaller id.  What a user bought joins the same grouping as what friends
+    bought, so their own products drop out without another join.  Purchases
+    and buyers are stored first, so the friends of a well-connected user and
+    the buyers of a popular product can be split over tasks.
+    """
+    bought = stored(
+        event_edges.where("event_type = 'purchase'").select(F.col("src").alias("buyer"), F.col("dst").alias("product_id")).distinct(),
+        "bought_products",
+    )
+    buyers = stored(bought.groupBy("product_id").agg(F.count("*").alias("buyers")), "product_buyers")
+    rated = stored(bought.join(buyers, "product_id"), "rated_purchases")
+    friends = friend_edges.where("src != dst").select(F.col("src").alias("user_id"), F.col("dst").alias("buyer"))
+    by_friends = friends.join(rated, "buyer").select("user_id", "product_id", "buyers", F.lit(False).alias("own"))
+    own = rated.select(F.col("buyer").alias("user_id"), "product_id", "buyers", F.lit(True).alias("own"))
+    counts = (
+        union_all(by_friends, own)
+        .groupBy("user_id", "product_id")
+        .agg(F.count("*").alias("friends_bought"), F.max("buyers").alias("buyers"), F.bool_or("own").alias("own"))
+        .where("NOT own")
+    )
+    order = [F.desc("friends_bought"), F.desc("buyers"), F.asc("product_id")]
+    return top_k_rows(counts, ["user_id"], order, k, "rank").select("user_id", "product_id", "rank", "friends_bought", "buyers")

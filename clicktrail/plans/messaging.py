@@ -1,4 +1,4 @@
-"""Message analytics: engagement funnel, daily sends and load quarantine."""
+"""Message analytics: engagement funnel, daily sends, best send hours and load quarantine."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.functions import composite_key, device_id_of, parse_time, user_id_of
 from clicktrail.schemas import MESSAGE_TIMES
+from clicktrail.session import stored
 
 FUNNEL_STEPS = {
     "opened": ["opened_first_time_at"],
@@ -134,3 +135,35 @@ def client_engagement_history(messages: DataFrame, first_purchases: DataFrame) -
         "purchased",
         "first_purchase_date",
     )
+
+
+def client_send_hours(messages: DataFrame) -> DataFrame:
+    """Per client of the typed messages, the UTC hour at which it opens most of them.
+
+    Repeated rows count once.  Ties go to the hour with more opens over all
+    clients, then to the earlier one; a client that opened nothing gets the
+    hour with most opens of all.  Also returns the client's ``opens`` and its
+    ``opens_in_hour``.
+    """
+    opened = messages.where(F.col("opened_first_time_at").isNotNull()).distinct().select(
+        "client_id", F.hour("opened_first_time_at").alias("hour"), F.lit(1).alias("n")
+    )
+    every_client = messages.select("client_id", F.lit(None).cast("int").alias("hour"), F.lit(0).alias("n"))
+    by_hour = stored(
+        opened.unionByName(every_client).groupBy("client_id", "hour").agg(F.sum("n").alias("n")), "opens_by_hour"
+    )
+    # At most 24 rows.
+    totals = by_hour.where("hour IS NOT NULL").groupBy("hour").agg(F.sum("n").alias("total"))
+    busiest = totals.agg(F.min_by("hour", F.struct(-F.col("total"), "hour")).alias("hour"))
+    best = F.min_by(F.struct("hour", "n"), F.struct(-F.col("n"), -F.coalesce("total", F.lit(0)), "hour"))
+    return (
+        by_hour.join(F.broadcast(totals), "hour", "left")
+        .groupBy("client_id")
+        .agg(best.alias("best"), F.sum("n").alias("opens"))
+        .select(
+            "client_id",
+            F.coalesce("best.hour", busiest.scalar()).alias("send_hour"),
+            "opens",
+            F.col("best.n").alias("opens_in_hour"),
+        )
+    )

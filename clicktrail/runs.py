@@ -25,12 +25,14 @@ from clicktrail.plans import (
     exposure,
     friends,
     graph,
+    graph_import,
     loading,
     messaging,
     normalize,
     pipelines,
     products,
     propensity,
+    reconcile,
     reports,
 )
 from clicktrail.session import fresh_dir, stored
@@ -521,6 +523,10 @@ def campaign_friend_effect(spark: SparkSession, root: str) -> DataFrame:
     return exposure.campaign_friend_effect(t.messages(), t.user_devices(), t.campaigns(), t.user_friends())
 
 
+def client_send_hours(spark: SparkSession, root: str) -> DataFrame:
+    return messaging.client_send_hours(Tables(spark, root).messages())
+
+
 def quarantine_raw_messages(spark: SparkSession, root: str) -> DataFrame:
     """Split raw messages into the tables ``outcome=clean`` and ``outcome=quarantine``; return the latter's rows."""
     t = Tables(spark, root)
@@ -542,6 +548,14 @@ def friend_reach_two_hops(spark: SparkSession, root: str) -> DataFrame:
     return friends.friend_reach_two_hops(Tables(spark, root).user_friends())
 
 
+def products_friends_bought(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    users = stored(graph.user_nodes(t.users()), "user_nodes")
+    return friends.products_friends_bought(
+        graph.friend_edges(t.user_friends(), users), graph.performed_event_edges(t.events(), users)
+    )
+
+
 def user_friend_counts(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return friends.user_friend_counts(t.users(), t.user_friends())
@@ -692,6 +706,32 @@ def event_counts_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return stream_jobs.event_counts_by_hour(spark, root, "shop_events.parquet", state, checkpoint)
 
 
+# Stores compared and exported --------------------------------------------------
+
+
+def export_graph_import_files(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Write the property graph as files for a bulk import, below ``output`` or to a new folder."""
+    g = Graph(Tables(spark, root, reuse=True))
+    nodes = {name: stored(df, name) for name, df in g.nodes().items()}
+    edges = {name: build(nodes) for name, build in g.edge_builders().items()}
+    return graph_import.export_graph_import_files(nodes | edges, output or fresh_dir(spark, "export_graph_import_files"))
+
+
+def reconcile_stores(spark: SparkSession, root: str) -> DataFrame:
+    """Store the tables, the documents and the graph, read all three back and list where they differ."""
+    t = Tables(spark, root, reuse=True)
+    base = fresh_dir(spark, "reconcile_stores")
+    tables = pipelines.write_tables(t.all(), f"{base}/tables")
+    collections = Collections(t).all()
+    pipelines.refresh_document_collections(collections, f"{base}/documents")
+    documents = {name: spark.read.schema(df.schema).json(f"{base}/documents/{name}") for name, df in collections.items()}
+    g = Graph(t)
+    pipelines.build_property_graph(g.nodes(), g.edge_builders(), f"{base}/graph")
+    folders = {name: "nodes" for name in g.nodes()} | {name: "edges" for name in g.edge_builders()}
+    stored_graph = {name: spark.read.parquet(f"{base}/graph/{kind}/{name}") for name, kind in folders.items()}
+    return reconcile.reconcile_stores(tables, documents, stored_graph)
+
+
 # Models ----------------------------------------------------------------------
 
 
