@@ -39,14 +39,20 @@ def lookup_nested(
     return joined.withColumn(alias, F.coalesce(F.col(alias), empty))
 
 
-def join_hot_keys(many: DataFrame, few: DataFrame, key: str, most_rows: int = 1_000_000) -> DataFrame:
+def join_hot_keys(
+    many: DataFrame, few: DataFrame, key: str, most_rows: int = 1_000_000, matches: str | None = None
+) -> DataFrame:
     """Inner join in which no task gets more than about ``most_rows`` of one key's rows of ``many``.
 
     Rows of a key that has more are dealt to parts by their other columns, and
     the rows of ``few`` with that key are copied to each part.  The list of
-    such keys has at most one entry for every ``most_rows`` rows.
+    such keys has at most one entry for every ``most_rows`` rows.  ``matches``
+    names a column of ``many`` that holds how many rows of ``few`` a row meets;
+    then the joined rows are limited instead, over all keys of a task, as a
+    few small rows can meet very many.
     """
-    sizes = many.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > most_rows)
+    rows = F.sum(matches) if matches else F.count(F.lit(1))
+    sizes = many.groupBy(F.col(key).alias("_key")).agg(rows.alias("_rows")).where(F.col("_rows") > most_rows)
     hot = F.broadcast(sizes.select("_key", F.ceil(F.col("_rows") / most_rows).cast("int").alias("_parts")))
     others = [c for c in many.columns if c != key]
     dealt = many.join(hot, many[key] == hot["_key"], "left").withColumn(
@@ -55,4 +61,7 @@ def join_hot_keys(many: DataFrame, few: DataFrame, key: str, most_rows: int = 1_
     copied = few.join(hot, few[key] == hot["_key"], "left").withColumn(
         "_part", F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1))
     )
+    if matches:
+        joined = many.agg(F.sum(matches)).first()[0] or 0
+        dealt = dealt.repartition(joined // most_rows + 1, key, "_part")
     return dealt.drop("_key", "_parts").join(copied.drop("_key", "_parts"), [key, "_part"]).drop("_part")

@@ -59,8 +59,11 @@ def campaign_friend_effect(
     """Per campaign, how often recipients buy when a friend bought from it too, and when none did.
 
     Campaigns, recipients and buyers are those of ``campaign_conversion``.
-    Links go from each buyer to their friends; a user with more than
-    ``most_friends`` has them dealt over tasks.
+    Each link between a recipient and a friend who bought anything is followed
+    from the side with fewer campaigns: from what the friend bought, or from
+    what the recipient got.  So there are never more steps than the smaller
+    side of each link has campaigns, even between people who take part in very
+    many.  A user with more than ``most_friends`` steps has them dealt over tasks.
     """
     keys = campaigns.select("campaign_type_id", *GROUP).distinct()
     # Missing parts of a campaign's key are equal here, so a campaign is compared as one value.
@@ -72,12 +75,21 @@ def campaign_friend_effect(
         .agg(F.max(F.col("purchased_at").isNotNull().cast("int")).alias("bought")),
         "campaign_recipients",
     )
-    friends = stored(adjacency(user_friends), "friend_links").select(F.col("src").alias("user_id"), "dst")
-    buyers = people.where("bought = 1").select("campaign", "user_id")
+    buyers = people.where("bought = 1").select("campaign", F.col("user_id").alias("friend_id"))
+    links = stored(
+        adjacency(user_friends)
+        .select(F.col("src").alias("user_id"), F.col("dst").alias("friend_id"))
+        .join(people.groupBy("user_id").agg(F.count(F.lit(1)).alias("got")), "user_id")
+        .join(buyers.groupBy("friend_id").agg(F.count(F.lit(1)).alias("bought")), "friend_id"),
+        "friend_links",
+    )
+    from_friend = join_hot_keys(links.where("bought <= got"), buyers, "friend_id", most_friends, "bought")
+    from_recipient = join_hot_keys(
+        links.where("bought > got"), people.select("campaign", "user_id"), "user_id", most_friends, "got"
+    ).join(buyers, ["campaign", "friend_id"], "left_semi")
     influenced = (
-        join_hot_keys(friends, buyers, "user_id", most_friends)
-        .select("campaign", F.col("dst").alias("user_id"))
-        .distinct()
+        from_friend.select("campaign", "user_id")
+        .unionByName(from_recipient.select("campaign", "user_id"))
         .select("*", F.lit(None).cast("int").alias("bought"), F.lit(1).alias("friend"))
     )
     known = F.col("user_id").isNotNull()

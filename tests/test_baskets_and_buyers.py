@@ -138,3 +138,37 @@ def test_a_hot_key_is_dealt_over_tasks(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_a_join_is_spread_by_the_rows_it_gives(spark):
+    """Few rows that meet many, none of them with a frequent key."""
+    many = spark.range(40).selectExpr("id AS key", "id AS item", "100L AS met")
+    few = spark.range(4000).selectExpr("id % 40 AS key", "id AS other")
+    got = join_hot_keys(many, few, "key", most_rows=400, matches="met")
+    assert got.count() == 4000
+    assert got.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 1200
+
+
+@pytest.mark.parametrize("most_friends", [2, 1_000_000])
+def test_friend_effect_matches_a_plain_count(spark, most_friends):
+    """Made-up people in many campaigns, so that links are followed from both sides."""
+    got = {(c, u): (c * u) % 3 == 0 for u in range(1, 13) for c in range(1, 9) if (c + u) % (u % 4 + 1) == 0}
+    pairs = {(a, b) for a in range(1, 13) for b in range(a + 1, 13) if (a * b) % 5 == 1}
+    messages = spark.createDataFrame(
+        [(u, f"bulk_{c}", "2022-01-03" if bought else None) for (c, u), bought in got.items()],
+        "client_id long, campaign_type_id string, purchased_at string",
+    )
+    devices = spark.range(1, 13).selectExpr("id AS client_id", "id AS user_id")
+    campaigns = spark.range(1, 9).selectExpr(
+        "concat('bulk_', id) AS campaign_type_id", "id AS campaign_id", "'bulk' AS campaign_type", "CAST(NULL AS STRING) AS channel"
+    )
+    friends = spark.createDataFrame(sorted(pairs), "user_id_1 long, user_id_2 long")
+    expected = {}
+    for (c, u), bought in got.items():
+        near = any(got.get((c, a + b - u)) for a, b in pairs if u in (a, b))
+        row = expected.setdefault(c, [0, 0, 0, 0])
+        row[0 if near else 2] += 1
+        row[1 if near else 3] += bought
+    result = exposure.campaign_friend_effect(messages, devices, campaigns, friends, most_friends).collect()
+    counts = ["with_friend", "with_friend_bought", "without_friend", "without_friend_bought"]
+    assert {r["campaign_id"]: [r[n] for n in counts] for r in result} == expected
