@@ -21,6 +21,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from clicktrail.llm.batches import portions
+
 # Byte-level tokenizers start a new piece at every space that touches no other white space.
 LOOSE_SPACE = r" (?:[\x09-\x0d\x1c-\x1f\x{85}\pZ]|\z)|[\x09-\x0d\x1c-\x1f\x{85}\pZ] "
 # Pieces of a word tokenizer that drops white space: after letters, other signs start a new piece.
@@ -30,6 +32,8 @@ SIGN_AFTER_LETTER = r"([^\PLİ])([#$%&*.,;:!?|])"  # İ ends in a mark in lower
 # Letters that stay one letter in lower case.
 ONE_PIECE = r"\A[A-Za-zÀ-ÖØ-Þß-öø-ÿ]+\z"
 KNOWN_BYTES = 16_000_000
+# A tokenizer holds a hundred bytes and more for every letter of a text while it encodes it.
+NEW_BYTES = 250_000
 
 Ids = tuple[np.ndarray, np.ndarray]
 
@@ -54,9 +58,9 @@ class Known:
         new, at = words.filter(pc.is_null(found)), pc.fill_null(found, -1).to_numpy().astype(np.int64)
         if len(new):
             at[at < 0] = len(self.words) + np.arange(len(new))
-            ids, sizes = self.encode(new)
+            ids, sizes = zip(*map(self.encode, portions(new, NEW_BYTES)))
             self.words = pa.concat_arrays([self.words, new])
-            self.ids, self.sizes = np.concatenate((self.ids, ids)), np.concatenate((self.sizes, sizes))
+            self.ids, self.sizes = np.concatenate((self.ids, *ids)), np.concatenate((self.sizes, *sizes))
         return at
 
 

@@ -166,7 +166,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, planes: str = "byte"
                 path, file = store.create(folder, f"part-{part:06d}", ".ids")
                 writer = Writer(file, planes, block_ids)
             first = 0
-            for texts in portions(batch.column("text"), most_bytes=8_000_000):
+            for texts in portions(batch.column("text"), most_bytes=4_000_000):
                 ids, ends = encode(texts)
                 doc_ids = batch.column("doc_id").slice(first, len(texts)).to_pylist()
                 writer.add(doc_ids, np.diff(ends, prepend=0) + 1, np.insert(ids, ends, END_ID))
