@@ -43,6 +43,11 @@ def test_split_tables_are_scanned_once(spark, sf0001, split):
         assert scans[0] == scans[1]
 
 
+def test_numbering_the_rows_of_several_files_moves_none(spark, split):
+    numbered = runs.Tables(spark, split).raw.messages
+    assert "Exchange hashpartitioning" not in numbered._jdf.queryExecution().executedPlan().toString()
+
+
 def test_csv_keeps_spaces_quotes_and_empty_text(spark, tmp_path):
     rows = [(1, " mobile ", ""), (2, None, 'say "hi", \\"you\\"'), (3, "", None), (4, "\\", "a,b")]
     df = spark.createDataFrame(rows, "id long, a string, b string")
