@@ -6,7 +6,7 @@ appear in a friend pair (known users or not) and its edges are the pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.operators.components import connected_components
@@ -139,14 +139,20 @@ def user_friend_counts(users: DataFrame, user_friends: DataFrame) -> DataFrame:
     )
 
 
-def products_friends_bought(friend_edges: DataFrame, event_edges: DataFrame, k: int = 10) -> DataFrame:
+def products_friends_bought(
+    friend_edges: DataFrame, event_edges: DataFrame, k: int = 10, most_pairs: int = 100_000
+) -> DataFrame:
     """For each user, the ``k`` products that most of their friends bought and they did not.
 
     Ties go to the product with more buyers in the whole graph, then to the
-    smaller id.  What a user bought joins the same grouping as what friends
-    bought, so their own products drop out without another join.  Purchases
-    and buyers are stored first, so the friends of a well-connected user and
-    the buyers of a popular product can be split over tasks.
+    smaller id.  Telling every friend of a buyer about each of their products
+    makes friends x products pairs, so the pairs of a few people who have many
+    of both would outgrow the input.  Buyers with more than ``most_pairs`` are
+    hubs: users next to the same hubs form a group, and what these hubs bought
+    is counted and ranked once for the group.  Of that ranking a user needs only
+    ``k`` places plus one for each product they own, as products that other
+    friends bought too get the hubs' count added.  What a user bought joins the
+    last grouping, so their own products drop out without another join.
     """
     bought = stored(
         event_edges.where("event_type = 'purchase'").select(F.col("src").alias("buyer"), F.col("dst").alias("product_id")).distinct(),
@@ -155,13 +161,49 @@ def products_friends_bought(friend_edges: DataFrame, event_edges: DataFrame, k:
     buyers = stored(bought.groupBy("product_id").agg(F.count("*").alias("buyers")), "product_buyers")
     rated = stored(bought.join(buyers, "product_id"), "rated_purchases")
     friends = friend_edges.where("src != dst").select(F.col("src").alias("user_id"), F.col("dst").alias("buyer"))
-    by_friends = friends.join(rated, "buyer").select("user_id", "product_id", "buyers", F.lit(False).alias("own"))
-    own = rated.select(F.col("buyer").alias("user_id"), "product_id", "buyers", F.lit(True).alias("own"))
+    owned = rated.groupBy("buyer").agg(F.count("*").alias("owned"))
+    friends = stored(friends.join(owned.select("buyer"), "buyer", "left_semi"), "buying_friends")
+    hubs = stored(
+        friends.groupBy("buyer").agg(F.count("*").alias("friends")).join(owned, "buyer")
+        .where(F.col("friends") * F.col("owned") > most_pairs).select("buyer"),
+        "hub_buyers",
+    )
+    near = stored(
+        friends.join(hubs, "buyer", "left_semi").groupBy("user_id").agg(F.sort_array(F.collect_list("buyer")).alias("hubs")),
+        "near_hubs",
+    )
+    groups = stored(near.groupBy("hubs").agg(F.min("user_id").alias("hub_group")), "hub_groups")
+    members = stored(near.join(groups, "hubs").select("user_id", "hub_group"), "hub_group_members")
+    order = [F.desc("friends_bought"), F.desc("buyers"), F.asc("product_id")]
+    by_hubs = stored(
+        groups.select("hub_group", F.explode("hubs").alias("buyer")).join(rated, "buyer")
+        .groupBy("hub_group", "product_id")
+        .agg(F.count("*").alias("friends_bought"), F.max("buyers").alias("buyers"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("hub_group").orderBy(*order))),
+        "bought_by_hubs",
+    )
+    by_others = (
+        friends.join(hubs, "buyer", "left_anti").join(rated, "buyer")
+        .groupBy("user_id", "product_id")
+        .agg(F.count("*").alias("others"), F.max("buyers").alias("buyers"))
+        .join(members, "user_id", "left")
+        .join(by_hubs.select("hub_group", "product_id", "friends_bought"), ["hub_group", "product_id"], "left")
+        .select("user_id", "product_id", (F.col("others") + F.coalesce("friends_bought", F.lit(0))).alias("friends_bought"), "buyers")
+    )
+    places = F.sequence(F.lit(1), (k + F.coalesce("owned", F.lit(0))).cast("int"))
+    best_by_hubs = (
+        members.join(owned.withColumnRenamed("buyer", "user_id"), "user_id", "left")
+        .select("user_id", "hub_group", F.explode(places).alias("place"))
+        .join(by_hubs, ["hub_group", "place"])
+        .select("user_id", "product_id", "friends_bought", "buyers")
+    )
+    own = rated.select(F.col("buyer").alias("user_id"), "product_id", F.lit(0).alias("friends_bought"), "buyers")
     counts = (
-        union_all(by_friends, own)
+        union_all(
+            by_others.withColumn("own", F.lit(False)), best_by_hubs.withColumn("own", F.lit(False)), own.withColumn("own", F.lit(True))
+        )
         .groupBy("user_id", "product_id")
-        .agg(F.count("*").alias("friends_bought"), F.max("buyers").alias("buyers"), F.bool_or("own").alias("own"))
+        .agg(F.max("friends_bought").alias("friends_bought"), F.max("buyers").alias("buyers"), F.bool_or("own").alias("own"))
         .where("NOT own")
     )
-    order = [F.desc("friends_bought"), F.desc("buyers"), F.asc("product_id")]
     return top_k_rows(counts, ["user_id"], order, k, "rank").select("user_id", "product_id", "rank", "friends_bought", "buyers")
