@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicktrail.session import stored
+
 
 def lookup_nested(
     left: DataFrame,
@@ -65,3 +67,17 @@ def join_hot_keys(
         joined = many.agg(F.sum(matches)).first()[0] or 0
         dealt = dealt.repartition(joined // most_rows + 1, key, "_part")
     return dealt.drop("_key", "_parts").join(copied.drop("_key", "_parts"), [key, "_part"]).drop("_part")
+
+
+def keep_known(df: DataFrame, column: str, known: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is a ``key`` of ``known``; null is not.
+
+    The result is that of a semi join.  The values that are not known are
+    found first, from distinct values alone.  There are usually far fewer of
+    them than known ones, so that they can be sent to the rows of ``df``, which
+    then stay where they are.
+    """
+    present = df.where(F.col(column).isNotNull())
+    values = present.select(column).distinct()
+    unknown = stored(values.join(known.select(F.col(key).alias(column)), column, "left_anti"), "unknown_keys")
+    return present if unknown.isEmpty() else present.join(unknown, column, "left_anti").select(*df.columns)

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.operators.dedup import keep_first, keep_last
+from clicktrail.operators.dedup import apply_to_repeats, keep_first, keep_last
+from clicktrail.operators.joins import keep_known
 from clicktrail.operators.merge import merge_insert_absent, update_matched
 from clicktrail.operators.sets import symmetrize_pairs
 from clicktrail.schemas import MESSAGE_TIMES, SUBJECT_FLAGS
@@ -22,6 +23,10 @@ from clicktrail.sources.raw import ORDER
 BULK_PROPERTIES = ["started_at", "finished_at", "total_count", "ab_test", "warmup_mode", "hour_limit", "is_test"]
 SUBJECT_PROPERTIES = ["subject_length", *SUBJECT_FLAGS]
 
+# Optional flag of messages: false where no other message has the same id, so
+# that neither the node nor the edges of the message can repeat.
+REPEATED = "id_repeats"
+
 
 def resolve_endpoints(edges: DataFrame, src_nodes: DataFrame, src_key: str, dst_nodes: DataFrame, dst_key: str) -> DataFrame:
     """Keep an edge only when both of its endpoints exist as nodes (two semi joins)."""
@@ -72,13 +77,18 @@ def campaign_nodes(campaign_rows: DataFrame, bulk_rows: DataFrame, subject_rows:
     return update_matched(with_bulk, subject, ["campaign_type_id"], SUBJECT_PROPERTIES)
 
 
+def repeat_flag(messages: DataFrame) -> list[str]:
+    """The flag of repeated ids, if ``messages`` carries it."""
+    return [c for c in messages.columns if c == REPEATED]
+
+
 def message_nodes(messages: DataFrame) -> DataFrame:
     """One node per message id; its first row in file order supplies the eleven times.
 
     ``messages`` is the typed messages table carrying ``src_ord``.
     """
-    rows = messages.select("message_id", *MESSAGE_TIMES, ORDER).where(F.col("message_id").isNotNull())
-    return keep_first(rows, ["message_id"], [ORDER]).drop(ORDER)
+    rows = messages.select("message_id", *MESSAGE_TIMES, ORDER, *repeat_flag(messages)).where(F.col("message_id").isNotNull())
+    return apply_to_repeats(rows, REPEATED, lambda df: keep_first(df, ["message_id"], [ORDER])).drop(ORDER)
 
 
 def device_nodes(devices: DataFrame) -> DataFrame:
@@ -111,8 +121,9 @@ def sent_message_edges(messages: DataFrame, campaigns: DataFrame) -> DataFrame:
     Every message with an id has a node, so only the campaign is looked up.
     """
     sent = messages.where(F.col("message_id").isNotNull())
-    edges = sent.select(F.col("campaign_type_id").alias("src"), F.col("message_id").alias("dst"))
-    return edges.join(campaigns.select(F.col("campaign_type_id").alias("src")), "src", "left_semi").distinct()
+    edges = sent.select(F.col("campaign_type_id").alias("src"), F.col("message_id").alias("dst"), *repeat_flag(sent))
+    known = edges.join(campaigns.select(F.col("campaign_type_id").alias("src")), "src", "left_semi")
+    return apply_to_repeats(known, REPEATED, DataFrame.distinct)
 
 
 def has_device_edges(devices: DataFrame, users: DataFrame) -> DataFrame:
@@ -124,8 +135,8 @@ def has_device_edges(devices: DataFrame, users: DataFrame) -> DataFrame:
 def device_received_edges(messages: DataFrame, devices: DataFrame) -> DataFrame:
     """RECEIVED from a device node to each message with an id sent to it."""
     received = messages.where(F.col("message_id").isNotNull())
-    edges = received.select(F.col("client_id").alias("src"), F.col("message_id").alias("dst"))
-    return edges.join(devices.select(F.col("client_id").alias("src")), "src", "left_semi").distinct()
+    edges = received.select(F.col("client_id").alias("src"), F.col("message_id").alias("dst"), *repeat_flag(received))
+    return apply_to_repeats(keep_known(edges, "src", devices, "client_id"), REPEATED, DataFrame.distinct)
 
 
 def user_received_edges(messages: DataFrame, devices: DataFrame, users: DataFrame) -> DataFrame:
@@ -136,17 +147,19 @@ def user_received_edges(messages: DataFrame, devices: DataFrame, users: DataFram
     far fewer devices than messages.
     """
     owned = devices.select("client_id", "user_id").join(users.select("user_id"), "user_id", "left_semi")
-    received = messages.select("client_id", "message_id").where(F.col("message_id").isNotNull())
-    return received.join(owned, "client_id").select(F.col("user_id").alias("src"), F.col("message_id").alias("dst")).distinct()
+    flag = repeat_flag(messages)
+    received = messages.select("client_id", "message_id", *flag).where(F.col("message_id").isNotNull())
+    edges = received.join(owned, "client_id").select(F.col("user_id").alias("src"), F.col("message_id").alias("dst"), *flag)
+    return apply_to_repeats(edges, REPEATED, DataFrame.distinct)
 
 
 def performed_event_edges(events: DataFrame, users: DataFrame) -> DataFrame:
     """PERFORMED_EVENT from a user to a product, one per event row (parallel edges stay).
 
     Every product id of the events has a node, so only the user is looked up
-    and no task gathers the events of a popular product.  Pass ``users`` as
-    read from a stored table: then adaptive execution can also split the
-    events of one very busy user.
+    and no task gathers the events of a popular product.  The events stay
+    where they are unless very many of their users are unknown; then adaptive
+    execution can split the events of one very busy user.
     """
     edges = events.where(F.col("product_id").isNotNull()).select(
         F.col("user_id").alias("src"),
@@ -156,4 +169,4 @@ def performed_event_edges(events: DataFrame, users: DataFrame) -> DataFrame:
         "user_session",
         F.col("price").cast("double").alias("price"),
     )
-    return edges.join(users.select(F.col("user_id").alias("src")), "src", "left_semi")
+    return keep_known(edges, "src", users, "user_id")
