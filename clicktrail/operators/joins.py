@@ -69,15 +69,18 @@ def join_hot_keys(
     return dealt.drop("_key", "_parts").join(copied.drop("_key", "_parts"), [key, "_part"]).drop("_part")
 
 
-def keep_known(df: DataFrame, column: str, known: DataFrame, key: str) -> DataFrame:
-    """Rows of ``df`` whose ``column`` is a ``key`` of ``known``; null is not.
+def unknown_keys(df: DataFrame, column: str, known: DataFrame, key: str) -> DataFrame:
+    """Distinct values of ``column`` that are no ``key`` of ``known``, stored; null is left out.
 
-    The result is that of a semi join.  The values that are not known are
-    found first, from distinct values alone.  There are usually far fewer of
-    them than known ones, so that they can be sent to the rows of ``df``, which
-    then stay where they are.
+    There are usually far fewer of them than known ones, so that they can be
+    sent to the rows of ``df``, which then stay where they are.
     """
+    values = df.select(column).where(F.col(column).isNotNull()).distinct()
+    return stored(values.join(known.select(F.col(key).alias(column)), column, "left_anti"), "unknown_keys")
+
+
+def keep_known(df: DataFrame, column: str, known: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is a ``key`` of ``known``, as a semi join keeps them; null is not."""
     present = df.where(F.col(column).isNotNull())
-    values = present.select(column).distinct()
-    unknown = stored(values.join(known.select(F.col(key).alias(column)), column, "left_anti"), "unknown_keys")
+    unknown = unknown_keys(df, column, known, key)
     return present if unknown.isEmpty() else present.join(unknown, column, "left_anti").select(*df.columns)

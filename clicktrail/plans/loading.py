@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktrail.operators.dedup import mark_repeats
+from clicktrail.operators.joins import unknown_keys
 from clicktrail.plans.audits import FOREIGN_KEYS, REQUIRED, UNIQUE_KEYS
 from clicktrail.plans.pipelines import PARENTS_FIRST, LoadRefused
 from clicktrail.session import stored
@@ -34,7 +36,10 @@ def open_namespace(spark: SparkSession, tables: Mapping[str, DataFrame], namespa
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{location}'")
     for name, df in tables.items():
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.drop(ORDER).schema)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {namespace}.{name} ({columns}) USING parquet LOCATION '{location}/{name}'")
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {namespace}.{name} ({columns}) USING parquet "
+            f"OPTIONS (compression 'zstd') LOCATION '{location}/{name}'"
+        )
 
 
 def with_reasons(name: str, rows: DataFrame, parents: Mapping[str, DataFrame], present: DataFrame) -> DataFrame:
@@ -42,31 +47,39 @@ def with_reasons(name: str, rows: DataFrame, parents: Mapping[str, DataFrame], p
 
     ``parents`` holds the keys that references may name and ``present`` the
     rows that the table has already.  Of rows that share a key, the first by
-    position is loaded; positions tell rows apart, so the others are found
-    without gathering all rows of a key.
+    position is loaded.  Only the keys that break a rule are sent to the rows.
     """
     missing = reduce(lambda a, b: a | b, (F.col(c).isNull() for c in REQUIRED[name]))
+    if name in KEYS and ORDER not in rows.columns:
+        rows = stored(rows.withColumn(ORDER, F.monotonically_increasing_id()), f"numbered_{name}")
     checked = rows.withColumn("reason", F.when(missing, "null"))
     for child, column, parent, parent_column in FOREIGN_KEYS:
         if child == name:
-            keys = parents[parent].select(F.col(parent_column).alias("_parent")).distinct().withColumn("_there", F.lit(1))
-            orphan = F.col(column).isNotNull() & F.col("_there").isNull()
-            checked = checked.join(keys, checked[column] == keys["_parent"], "left").withColumn(
-                "reason", F.coalesce("reason", F.when(orphan, "orphan"))
-            ).drop("_parent", "_there")
+            orphans = unknown_keys(rows, column, parents[parent], parent_column).withColumnRenamed(column, "_orphan")
+            checked = checked.join(orphans, F.col(column) == F.col("_orphan"), "left").withColumn(
+                "reason", F.coalesce("reason", F.when(F.col("_orphan").isNotNull(), "orphan"))
+            ).drop("_orphan")
     if name not in KEYS:
         return checked
-    if ORDER not in rows.columns:
-        checked = checked.withColumn(ORDER, F.monotonically_increasing_id())
-    checked, key = stored(checked, f"checked_{name}"), KEYS[name]
-    first = (
-        checked.where("reason IS NULL").groupBy(*key).agg(F.min(ORDER).alias("_first"))
-        .join(present.select(*key), key, "left_anti")
-        .select("_first")
-    )
-    return checked.join(first, F.col(ORDER) == F.col("_first"), "left").withColumn(
-        "reason", F.coalesce("reason", F.when(F.col("_first").isNull(), "repeated"))
-    ).drop("_first")
+    again = stored(repeated_positions(checked.where("reason IS NULL"), KEYS[name], present), f"repeated_{name}")
+    return checked.join(again, F.col(ORDER) == F.col("_again"), "left").withColumn(
+        "reason", F.coalesce("reason", F.when(F.col("_again").isNotNull(), "repeated"))
+    ).drop("_again")
+
+
+def repeated_positions(rows: DataFrame, key: list[str], present: DataFrame) -> DataFrame:
+    """Positions, as ``_again``, of rows whose key ``present`` or an earlier row has.
+
+    Positions tell rows apart, so the rows of a key are never gathered.
+    """
+    keyed = rows.select(*key, ORDER)
+    # Stored, as the optimiser would else look for the first rows among all rows.
+    shared = stored(mark_repeats(keyed, key, "_shared").where("_shared").drop("_shared"), "shared_keys")
+    first = shared.groupBy(*key).agg(F.min(ORDER).alias(ORDER)).select(ORDER)
+    again = shared.select(ORDER).join(first, ORDER, "left_anti")
+    if not present.isEmpty():
+        again = again.union(keyed.join(present.select(*key), key, "left_semi").select(ORDER)).distinct()
+    return again.withColumnRenamed(ORDER, "_again")
 
 
 def load_constrained_tables(

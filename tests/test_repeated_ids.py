@@ -21,7 +21,7 @@ def messages(spark):
 
 
 def test_only_rows_with_a_key_of_their_own_are_unmarked(messages):
-    marked = mark_repeats(messages, "message_id", "again").select("src_ord", "again")
+    marked = mark_repeats(messages, ["message_id"], "again").select("src_ord", "again")
     assert sorted(map(tuple, marked.collect())) == [(i, i < 4) for i in range(6)]
 
 
@@ -29,7 +29,7 @@ def test_marked_messages_give_the_same_graph(spark, messages):
     users = spark.createDataFrame([(1,)], "user_id long")
     devices = spark.createDataFrame([(11, 1), (12, 1)], "client_id long, user_id long")
     campaigns = spark.createDataFrame([("bulk_1",), ("bulk_2",)], "campaign_type_id string")
-    marked = mark_repeats(messages, "message_id", graph.REPEATED)
+    marked = mark_repeats(messages, ["message_id"], graph.REPEATED)
     for build, nodes, rows in [
         (graph.message_nodes, [], 4),
         (graph.sent_message_edges, [campaigns], 4),
